@@ -8,6 +8,8 @@ import os
 from pyspark.sql import SparkSession
 
 STORAGE_CONF = "footfall.storage.dir"
+# Part of every job folder name: bump it when a job's stored layout changes, so old output is not resumed.
+LAYOUT_VERSION = "1"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "footfall",
@@ -63,5 +65,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
     """A folder for one job's durable output, keyed by the inputs it was computed from."""
-    digest = hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:12] if parts else "default"
+    digest = hashlib.sha1("\x1f".join((LAYOUT_VERSION, *parts)).encode("utf-8")).hexdigest()[:12]
     return f"{storage_root(spark)}/{job}/{digest}"
