@@ -91,19 +91,32 @@ def semi_join_null_safe(df: DataFrame, keys_df: DataFrame, keys: Sequence[str])
 def count_histogram(df: DataFrame, keys: Sequence[str], size_col: str, count_col: str) -> DataFrame:
     """Group sizes and how many groups have each size: ``size_col, count_col``. NULL keys form one group."""
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(size_col))
-    return sizes.groupBy(size_col).agg(F.count(F.lit(1)).cast("long").alias(count_col)), sizes
+    return sizes.groupBy(size_col).agg(F.count(F.lit(1)).cast("long").alias(count_col))
+
+
+def over_histogram() -> Window:
+    """A window over a whole histogram of group sizes.
+
+    Distinct group sizes s_1 < s_2 < ... < s_k over N rows satisfy
+    k(k+1)/2 <= N, so a histogram has at most sqrt(2N) rows: about 1.4 million
+    for a trillion rows, which one task handles easily.
+    """
+    return Window.partitionBy()
 
 
 def share_histogram(df: DataFrame, keys: Sequence[str], size_col: str = "visits",
                     count_col: str = "n_groups") -> DataFrame:
-    """Group-size histogram with ``percent`` of all groups and ``weight`` = count / histogram rows."""
-    hist, sizes = count_histogram(df, keys, size_col, count_col)
-    n_groups = scalar(sizes.agg(F.count(F.lit(1))))
-    n_hist = scalar(hist.agg(F.count(F.lit(1))))
+    """Group-size histogram with ``percent`` of all groups and ``weight`` = count / histogram rows.
+
+    Both totals come from the histogram itself (the groups are the sum of its
+    counts, its rows are its length), so the input is aggregated only once.
+    """
+    hist = count_histogram(df, keys, size_col, count_col)
+    whole = over_histogram()
     return hist.select(
         F.col(size_col).cast("long"), F.col(count_col),
-        (F.col(count_col) * 100.0 / n_groups).cast("double").alias("percent"),
-        (F.col(count_col) / n_hist).cast("double").alias("weight"),
+        (F.col(count_col) * 100.0 / F.sum(count_col).over(whole)).cast("double").alias("percent"),
+        (F.col(count_col) / F.count(F.lit(1)).over(whole)).cast("double").alias("weight"),
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from footfall.operators.dense_ids import dense_ids
 from footfall.operators.itemsets import (
     association_rules, fit_fpgrowth, frequent_itemsets, one_item_rules, recommend_by_rules)
-from footfall.operators.relational import hash_split, scalar
+from footfall.operators.relational import count_histogram, hash_split, over_histogram
 from footfall.operators.similarity import cosine_similarity, most_similar
 from footfall.plans import weblog
 from footfall.session import job_dir
@@ -127,10 +127,10 @@ def encode_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def click_share(encoded: DataFrame) -> DataFrame:
     """Users by number of views, with the share of users and the share of all views."""
-    per_user = encoded.groupBy("userid").agg(F.count(F.lit(1)).alias("user_clicks"))
-    hist = per_user.groupBy("user_clicks").agg(F.count(F.lit(1)).cast("long").alias("user_clicks_count"))
-    n_users = scalar(per_user.agg(F.count(F.lit(1))))
-    n_rows = scalar(encoded.agg(F.count(F.lit(1))))
+    hist = count_histogram(encoded, ["userid"], "user_clicks", "user_clicks_count")
+    whole = over_histogram()
+    n_users = F.sum("user_clicks_count").over(whole)
+    n_rows = F.sum(F.col("user_clicks") * F.col("user_clicks_count")).over(whole)
     return hist.select(
         F.col("user_clicks").cast("long"), "user_clicks_count",
         (F.col("user_clicks_count") * 100.0 / n_users).cast("double").alias("user_per"),

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.url import collapse_page_numbers, first_page_url, is_paginated, strip_query
 from footfall.operators.relational import (
-    count_histogram, duplicate_counts, scalar, semi_join_null_safe, share_histogram, top_k,
-    top_k_per_group)
+    duplicate_counts, scalar, semi_join_null_safe, share_histogram, top_k, top_k_per_group)
 from footfall.session import job_dir
 from footfall.sources.catalog import register_view, write_table
 from footfall.sources.files import save_dataset
@@ -442,4 +441,3 @@ def consultation_rows(log: DataFrame, page_type: str = "101003") -> DataFrame:
     return canonicalize(log).filter(F.col("fullurlid") == page_type)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["count_histogram"]
