@@ -15,6 +15,7 @@ finds page sets viewed together and the rules recommend pages to baskets.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -218,16 +219,24 @@ def als_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
 GRID = {"rank": (8, 10), "iterations": (5, 10), "reg": (0.01, 0.03), "implicit": (True, False)}
 
 
-def als_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sixteen fits on one split; the lowest test error wins, ties to the first combination."""
+def als_grid_search(spark: SparkSession, source_dir: str, parallelism: int = 4) -> DataFrame:
+    """Sixteen fits on one split; the lowest test error wins, ties to the first combination.
+
+    Fits are independent Spark jobs over the same cached split, so up to
+    ``parallelism`` of them are submitted at once, as Spark ML's tuning
+    estimators do; the sixteen results are single numbers.
+    """
     train, test = split_ratings(visit_ratings(spark, source_dir))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
-    for rank, iterations, reg, implicit in itertools.product(*GRID.values()):
+
+    def evaluate(params):
+        rank, iterations, reg, implicit = params
         model = _als(rank, iterations, reg, implicit).fit(train)
-        value = rmse(model, test).first()["rmse"]
-        results.append((rank, iterations, reg, implicit, value))
+        return (rank, iterations, reg, implicit, rmse(model, test).first()["rmse"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(evaluate, itertools.product(*GRID.values())))
     train.unpersist()
     test.unpersist()
     finite = [r for r in results if r[4] is not None and r[4] == r[4]]
