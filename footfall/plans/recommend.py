@@ -30,7 +30,7 @@ from footfall.operators.relational import count_histogram, hash_split, over_hist
 from footfall.operators.skew import DEFAULT_SHARE, salted_join
 from footfall.operators.similarity import cosine_similarity, most_similar
 from footfall.plans import weblog
-from footfall.session import job_dir
+from footfall.session import ensure_checkpoint_dir, job_dir
 from footfall.sources.catalog import write_table
 from footfall.sources.files import load_dataset, path_exists, save_dataset, save_model
 from footfall.sources.tables import read_table
@@ -122,7 +122,9 @@ def encode(rows: DataFrame, users: DataFrame, items: DataFrame, hot_users: DataF
 
 
 def encoded_views(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    rows = weblog.consultation_rows(_log(spark, source_dir))
+    ensure_checkpoint_dir(spark)
+    # The narrow views feed both dictionaries, the hot-user search and the encoding: materialise them once.
+    rows = weblog.consultation_rows(_log(spark, source_dir)).select("userid", "fullurl", "timestamps").checkpoint()
     per_user = rows.groupBy("userid").agg(F.count(F.lit(1)).alias("_views"))
     users = dense_ids(per_user, "userid", "uid")
     items = dense_ids(rows, "fullurl", "pid")
@@ -156,7 +158,8 @@ def returning_visits(encoded: DataFrame) -> DataFrame:
 
     The visits of hot users are spread over several tasks in the semi-join.
     """
-    triples = encoded.select("uid", "pid", "timestamps").distinct()
+    ensure_checkpoint_dir(encoded.sparkSession)
+    triples = encoded.select("uid", "pid", "timestamps").distinct().checkpoint()
     per_user = triples.groupBy("uid").agg(F.count("pid").alias("_n"), F.count(F.lit(1)).alias("_rows"))
     threshold = scalar(per_user.agg(F.sum("_rows"))) * DEFAULT_SHARE
     hot = per_user.filter(F.col("_rows") > threshold).select("uid")
