@@ -138,14 +138,14 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
 
 
 def hash_bucket(seed: int | str, *key_cols: str | Column) -> Column:
-    """First 8 hex digits of the MD5 of ``'<seed>:' + key`` as an unsigned integer.
+    """First 8 hex digits of the MD5 of ``'<seed>:<key1>:<key2>...'`` as an unsigned integer.
 
     A seeded, reproducible per-key draw: the same key always lands in the same
-    bucket, however the data is partitioned or recomputed.
+    bucket, however the data is partitioned or recomputed. A NULL key part
+    counts as empty text.
     """
-    parts = [F.lit(f"{seed}:")] + [F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")).cast("string")
-                                   for c in key_cols]
-    return F.conv(F.substring(F.md5(F.concat(*parts)), 1, 8), 16, 10).cast("long")
+    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("")) for c in key_cols]
+    return F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), *parts)), 1, 8), 16, 10).cast("long")
 
 
 def hash_split(df: DataFrame, key_cols: Sequence[str], seed: int | str, every: int = 5) -> tuple[DataFrame, DataFrame]:
