@@ -51,3 +51,9 @@ def test_replayed_micro_batch_replaces_its_rows(spark, tmp_path):
     got = {r.k: r.v for r in read_latest(spark, path, ["k"], schema).collect()}
     assert got == {"a": 5, "b": 1}
     assert spark.read.parquet(path).count() == 3
+
+
+def test_job_registry_runs_by_name(spark, small_dir):
+    from footfall.jobs import JOBS
+    assert len(JOBS) == 90
+    assert JOBS["weblog_overview"](spark, small_dir).first()["n_rows"] > 0
