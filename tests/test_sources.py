@@ -57,3 +57,17 @@ def test_job_registry_runs_by_name(spark, small_dir):
     from footfall.jobs import JOBS
     assert len(JOBS) == 90
     assert JOBS["weblog_overview"](spark, small_dir).first()["n_rows"] > 0
+
+
+def test_window_folders_keep_each_emission_once(spark, tmp_path):
+    from footfall.streaming.shop_stream import write_window_folders
+    root, staging = os.path.join(tmp_path, "windows"), os.path.join(tmp_path, "staging")
+    lines = spark.createDataFrame([("2019-08-07-09-00-00", "(1,Array((2,0.5)))"),
+                                   ("2019-08-07-09-01-00", "(3,Array((4,0.25)))")], "folder string, value string")
+    write_window_folders(lines, root, f"{staging}/0", 0)
+    write_window_folders(lines, root, f"{staging}/0b", 0)
+    write_window_folders(lines.filter("folder = '2019-08-07-09-00-00'"), root, f"{staging}/1", 1)
+    assert sorted(os.listdir(root)) == ["2019-08-07-09-00-00", "2019-08-07-09-01-00"]
+    assert sorted(os.listdir(os.path.join(root, "2019-08-07-09-00-00"))) == ["batch-0", "batch-1"]
+    got = spark.read.option("recursiveFileLookup", "true").text(os.path.join(root, "2019-08-07-09-01-00")).collect()
+    assert [r.value for r in got] == ["(3,Array((4,0.25)))"]
