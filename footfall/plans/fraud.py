@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from footfall.functions.parse import parse_double, parse_long
 from footfall.functions.url import ip_prefix
 from footfall.operators.relational import scalar
-from footfall.operators.skew import DEFAULT_SHARE, salted_join
+from footfall.operators.skew import ROWS, salted_join
 from footfall.session import ensure_checkpoint_dir
 from footfall.sources.catalog import write_table
 from footfall.sources.tables import read_table
@@ -56,31 +56,29 @@ def _sliced(spark: SparkSession, source_dir: str) -> DataFrame:
             .withColumn("ip_triple", ip_prefix("ip", 3)))
 
 
-def traffic_features(sliced: DataFrame, hot_share: float = DEFAULT_SHARE) -> DataFrame:
+def traffic_features(sliced: DataFrame) -> DataFrame:
     """Rows with non-NULL IP and slice, plus N1 (NULL without a cookie), N2, N3 and N4.
 
-    Each count is joined back with the rows of hot groups (more than
-    ``hot_share`` of all rows, so at most ``1 / hot_share`` groups) spread over
-    several tasks. A group's row count tells whether it is hot, so the hot
-    keys come from the count tables themselves.
+    Each count is joined back with the rows of hot groups (more rows than an
+    average shuffle partition) spread over several tasks. A group's row count
+    tells whether it is hot, so the count tables double as the salt plans.
     """
     # Eight branches read these narrow rows; checkpointing them once replaces eight scans and slice computations.
     ensure_checkpoint_dir(sliced.sparkSession)
     located = sliced.filter(F.col("ip").isNotNull() & F.col("slice").isNotNull()).checkpoint()
     with_cookie = located.filter(F.col("cookie").isNotNull())
-    threshold = scalar(located.agg(F.count(F.lit(1)))) * hot_share
     n1 = with_cookie.groupBy("slice", "cookie", "ip").agg(F.count(F.lit(1)).alias("N1"))
     per_ip = located.groupBy("slice", "ip").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_distinct("cookie").alias("N2"))
+        F.count(F.lit(1)).alias("_n"), F.count_distinct("cookie").alias("N2"))
     n3 = located.groupBy("slice", "ip_dual").agg(F.count(F.lit(1)).alias("N3"))
     n4 = located.groupBy("slice", "ip_triple").agg(F.count(F.lit(1)).alias("N4"))
 
     def attach(rows: DataFrame, counts: DataFrame, keys: list[str], size: str, value: str) -> DataFrame:
-        hot = counts.filter(F.col(size) > threshold).select(*keys)
-        return salted_join(rows, counts.select(*keys, value), keys, "left", hot=hot)
+        return salted_join(rows, counts.select(*keys, value), keys, "left",
+                           counts=counts.select(*keys, F.col(size).alias(ROWS)))
 
     out = attach(located, n1, ["slice", "cookie", "ip"], "N1", "N1")
-    out = attach(out, per_ip, ["slice", "ip"], "_rows", "N2")
+    out = attach(out, per_ip, ["slice", "ip"], "_n", "N2")
     out = attach(out, n3, ["slice", "ip_dual"], "N3", "N3")
     out = attach(out, n4, ["slice", "ip_triple"], "N4", "N4")
     return out.select(

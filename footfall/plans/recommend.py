@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from footfall.operators.dense_ids import dense_ids
 from footfall.operators.itemsets import (
     association_rules, fit_fpgrowth, frequent_itemsets, one_item_rules, recommend_by_rules)
-from footfall.operators.relational import count_histogram, hash_split, over_histogram, scalar
-from footfall.operators.skew import DEFAULT_SHARE, salted_join
+from footfall.operators.relational import count_histogram, hash_split, over_histogram
+from footfall.operators.skew import ROWS, key_rows, salted_join
 from footfall.operators.similarity import cosine_similarity, most_similar
 from footfall.plans import weblog
 from footfall.session import ensure_checkpoint_dir, job_dir
@@ -109,14 +109,14 @@ def dense_id_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
                                   F.col("pid").alias("id")))
 
 
-def encode(rows: DataFrame, users: DataFrame, items: DataFrame, hot_users: DataFrame | None = None) -> DataFrame:
+def encode(rows: DataFrame, users: DataFrame, items: DataFrame, user_rows: DataFrame | None = None) -> DataFrame:
     """Views with their ids: an unknown or NULL user drops the row, a NULL URL keeps a NULL item id.
 
     The views of hot users (a crawler) are spread over several tasks when
     joined to the user dictionary.
     """
     views = rows.filter(F.col("userid").isNotNull()).select("userid", "fullurl", "timestamps")
-    return (salted_join(views, users, ["userid"], "inner", hot=hot_users)
+    return (salted_join(views, users, ["userid"], "inner", counts=user_rows)
             .join(items, "fullurl", "left")
             .select("userid", "fullurl", "timestamps", "uid", "pid"))
 
@@ -125,12 +125,10 @@ def encoded_views(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Data
     ensure_checkpoint_dir(spark)
     # The narrow views feed both dictionaries, the hot-user search and the encoding: materialise them once.
     rows = weblog.consultation_rows(_log(spark, source_dir)).select("userid", "fullurl", "timestamps").checkpoint()
-    per_user = rows.groupBy("userid").agg(F.count(F.lit(1)).alias("_views"))
+    per_user = key_rows(rows, ["userid"])
     users = dense_ids(per_user, "userid", "uid")
     items = dense_ids(rows, "fullurl", "pid")
-    threshold = scalar(per_user.agg(F.sum("_views"))) * DEFAULT_SHARE
-    hot_users = per_user.filter(F.col("userid").isNotNull() & (F.col("_views") > threshold)).select("userid")
-    return encode(rows, users, items, hot_users), users, items
+    return encode(rows, users, items, per_user), users, items
 
 
 def encode_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,11 +158,10 @@ def returning_visits(encoded: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(encoded.sparkSession)
     triples = encoded.select("uid", "pid", "timestamps").distinct().checkpoint()
-    per_user = triples.groupBy("uid").agg(F.count("pid").alias("_n"), F.count(F.lit(1)).alias("_rows"))
-    threshold = scalar(per_user.agg(F.sum("_rows"))) * DEFAULT_SHARE
-    hot = per_user.filter(F.col("_rows") > threshold).select("uid")
+    per_user = triples.groupBy("uid").agg(F.count("pid").alias("_n"), F.count(F.lit(1)).alias(ROWS))
     returning = per_user.filter(F.col("_n") > 1).select("uid")
-    return salted_join(triples, returning, ["uid"], "left_semi", hot=hot).select("uid", "pid", "timestamps")
+    return salted_join(triples, returning, ["uid"], "left_semi", counts=per_user.select("uid", ROWS)) \
+        .select("uid", "pid", "timestamps")
 
 
 def returning_user_visits(spark: SparkSession, source_dir: str, table: str = "returning_user_visits") -> DataFrame:

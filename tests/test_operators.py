@@ -81,13 +81,14 @@ def test_cosine_is_symmetric_bounded_and_matches_numpy(spark):
 
 
 def test_salted_join_equals_plain_join(spark):
-    from footfall.operators.skew import hot_keys, salted_join
+    from footfall.operators.skew import key_rows, salt_plan, salted_join
     # One key holds most rows; NULL keys and a key missing on the right are included.
     big = spark.createDataFrame([(("hot" if i % 4 else f"k{i % 7}") if i % 13 else None, i) for i in range(600)],
                                 "k string, v int")
     small = spark.createDataFrame([("hot", 1), ("k1", 2), ("k2", 3), ("absent", 4)], "k string, n int")
-    assert [r.k for r in hot_keys(big, ["k"], 0.1).collect()] == ["hot"]
+    plan = {r.k: r._buckets for r in salt_plan(key_rows(big, ["k"]), ["k"], 8).collect()}
+    assert plan == {"hot": 6}
     for how in ("left", "inner", "left_semi", "left_anti"):
         want = sorted(map(tuple, big.join(small, ["k"], how).collect()), key=repr)
-        got = sorted(map(tuple, salted_join(big, small, ["k"], how, share=0.1, buckets=5).collect()), key=repr)
+        got = sorted(map(tuple, salted_join(big, small, ["k"], how, partitions=8).collect()), key=repr)
         assert got == want, how
