@@ -61,9 +61,13 @@ def item_cosine_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nominate(similarity: DataFrame, test_pairs: DataFrame) -> DataFrame:
-    """Each test visit with the most similar other URL, NULL when its URL shares no training visitor."""
-    best = most_similar(similarity)
-    return (test_pairs.join(best, test_pairs["fullurl"] == best["item"], "left")
+    """Each test visit with the most similar other URL, NULL when its URL shares no training visitor.
+
+    A page that most visitors view is a hot key of this join; its visits are
+    spread over several tasks.
+    """
+    best = most_similar(similarity).select(F.col("item").alias("fullurl"), "nearest")
+    return (salted_join(test_pairs.select("realip", "fullurl"), best, ["fullurl"], "left")
             .select("realip", "fullurl", F.col("nearest").alias("nomination_url")))
 
 
