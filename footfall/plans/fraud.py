@@ -46,6 +46,7 @@ def with_time_slice(ads: DataFrame, width: int = SLICE_SECONDS) -> DataFrame:
 
 
 def ad_time_slices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five-hour time slice of every ad request, counted from the earliest request."""
     return with_time_slice(read_table(spark, source_dir, "ad_traffic")).select("rank", "slice")
 
 
@@ -87,18 +88,22 @@ def traffic_features(sliced: DataFrame) -> DataFrame:
 
 
 def ad_cookie_ip_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """N1: requests in the same slice with the same cookie and IP."""
     return traffic_features(_sliced(spark, source_dir)).filter(F.col("cookie").isNotNull()).select("rank", "N1")
 
 
 def ad_cookies_per_ip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """N2: distinct cookies on the same IP in the same slice."""
     return traffic_features(_sliced(spark, source_dir)).select("rank", "N2")
 
 
 def ad_subnet16_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """N3: requests in the same slice from the same first two IP octets."""
     return traffic_features(_sliced(spark, source_dir)).select("rank", "N3")
 
 
 def ad_subnet24_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """N4: requests in the same slice from the same first three IP octets."""
     return traffic_features(_sliced(spark, source_dir)).select("rank", "N4")
 
 

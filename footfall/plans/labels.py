@@ -107,34 +107,42 @@ def broadband_tenure(messages: DataFrame, as_of: dt.datetime = AS_OF) -> DataFra
 
 
 def label_consume_content(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each subscriber pays for, one label per distinct fee code."""
     return consume_content(subs.cleaned(spark, source_dir, "bill_events"))
 
 
 def label_tv_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """TV spending level from the average monthly bill."""
     return tv_spend(subs.cleaned(spark, source_dir, "bill_events"))
 
 
 def label_broadband_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Broadband spending level from the average monthly bill."""
     return broadband_spend(subs.cleaned(spark, source_dir, "bill_events"))
 
 
 def label_offer_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales offers each subscriber currently holds."""
     return offer_names(subs.cleaned(spark, source_dir, "order_index"))
 
 
 def label_broadband_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bandwidth product of each broadband subscriber's latest order."""
     return broadband_product(subs.cleaned(spark, source_dir, "order_index"))
 
 
 def label_service_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service brand of each cleaned subscriber record."""
     return service_brand(subs.cleaned(spark, source_dir, "user_messages"))
 
 
 def label_tv_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each TV subscriber has been connected: new, middle or old."""
     return tv_tenure(subs.cleaned(spark, source_dir, "user_messages"))
 
 
 def label_broadband_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each active broadband subscriber has been connected."""
     return broadband_tenure(subs.cleaned(spark, source_dir, "user_messages"))
 
 
@@ -165,6 +173,7 @@ def retained_subscribers(orders: DataFrame, messages: DataFrame, viewing: DataFr
 
 
 def retained_subscribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers worth retaining: active paid TV, normal status, two or more hours a day."""
     return retained_subscribers(subs.cleaned(spark, source_dir, "order_index"),
                                 subs.cleaned(spark, source_dir, "user_messages"),
                                 subs.cleaned(spark, source_dir, "media_index"))
@@ -179,6 +188,7 @@ def retention_target(messages: DataFrame, retained: DataFrame) -> DataFrame:
 
 
 def retention_target_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training target per cleaned subscriber: 1 when worth retaining, else 0."""
     messages = subs.cleaned(spark, source_dir, "user_messages")
     return retention_target(messages, retained_subscribers_job(spark, source_dir))
 

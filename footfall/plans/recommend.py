@@ -72,6 +72,7 @@ def nominate(similarity: DataFrame, test_pairs: DataFrame) -> DataFrame:
 
 
 def nearest_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each test visit, the most similar other URL under training-visitor cosine similarity."""
     train, test = split_visitors(weblog.topic_pairs(_log(spark, source_dir)))
     return nominate(item_similarity(train), test)
 
@@ -107,6 +108,7 @@ def dictionaries(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def dense_id_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense ids of consultation-page users and URLs, NULL first then ascending."""
     users, items = dictionaries(weblog.consultation_rows(_log(spark, source_dir)))
     return users.select(F.lit("user").alias("kind"), F.col("userid").alias("value"), F.col("uid").alias("id")) \
         .unionByName(items.select(F.lit("item").alias("kind"), F.col("fullurl").alias("value"),
@@ -136,6 +138,7 @@ def encoded_views(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Data
 
 
 def encode_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consultation-page views with their dense user and item ids."""
     return encoded_views(spark, source_dir)[0]
 
 
@@ -152,6 +155,7 @@ def click_share(encoded: DataFrame) -> DataFrame:
 
 
 def user_click_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users by number of consultation views, with user and view percentages."""
     return click_share(encode_interactions(spark, source_dir))
 
 
@@ -182,6 +186,7 @@ def ratings_from_visits(triples: DataFrame) -> DataFrame:
 
 
 def visit_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ratings 1-10 per user and page from the returning users' visit counts."""
     return ratings_from_visits(returning_visits(encode_interactions(spark, source_dir)))
 
 
@@ -276,6 +281,7 @@ def baskets(rows: DataFrame) -> DataFrame:
 
 
 def user_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's set of consultation pages, for users with at least two."""
     return baskets(weblog.consultation_rows(_log(spark, source_dir)))
 
 
@@ -285,10 +291,12 @@ def _fpgrowth(spark: SparkSession, source_dir: str):
 
 
 def frequent_url_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page sets viewed together by at least 1% of the baskets, with their counts."""
     return frequent_itemsets(_fpgrowth(spark, source_dir)[1])
 
 
 def url_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rules 'page set implies one page' from the frequent page sets."""
     return association_rules(_fpgrowth(spark, source_dir)[1])
 
 

@@ -67,6 +67,7 @@ def interaction_ratings(events: DataFrame) -> DataFrame:
 
 
 def shop_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Interaction counts per shopper and goods item: the shop model's ratings."""
     return interaction_ratings(parse_messages(shop_messages(spark, source_dir)))
 
 

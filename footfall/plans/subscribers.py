@@ -165,22 +165,27 @@ def cleaned(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def clean_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders without repeated rows and internal or test customers."""
     return cleaned(spark, source_dir, "order_index")
 
 
 def clean_bills_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bill lines without repeated rows and internal or test customers."""
     return cleaned(spark, source_dir, "bill_events")
 
 
 def clean_subscribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriber records without repeats, internal customers and unusable statuses."""
     return cleaned(spark, source_dir, "user_messages")
 
 
 def clean_status_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status changes without repeats, internal customers, unknown brands and statuses."""
     return cleaned(spark, source_dir, "user_events")
 
 
 def clean_viewing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Viewing sessions without repeats, internal customers, implausible durations and idle boxes."""
     return cleaned(spark, source_dir, "media_index")
 
 
@@ -228,6 +233,7 @@ def active_tv_subscribers(orders: DataFrame) -> DataFrame:
 
 
 def active_tv_subscribers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers with a normal TV order that is a real paid offer."""
     return active_tv_subscribers(cleaned(spark, source_dir, "order_index"))
 
 
@@ -265,6 +271,7 @@ def average_monthly_bill(bills: DataFrame, anchor: str, months: int = 3) -> Data
 
 
 def average_monthly_bill_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average monthly net bill over the last three months, per TV and broadband anchor."""
     bills = cleaned(spark, source_dir, "bill_events")
     return average_monthly_bill(bills, "tv").unionByName(average_monthly_bill(bills, "broadband"))
 
@@ -300,6 +307,7 @@ def daily_viewing_hours(viewing: DataFrame, months: int = 3, days: int = 90) ->
 
 
 def daily_viewing_hours_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average daily TV viewing hours per subscriber over the last three months."""
     return daily_viewing_hours(cleaned(spark, source_dir, "media_index"))
 
 

@@ -48,6 +48,7 @@ def overview(log: DataFrame) -> DataFrame:
 
 
 def weblog_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct users and distinct pages of the raw log (NULL counts as a value)."""
     return overview(_log(spark, source_dir))
 
 
@@ -60,6 +61,7 @@ FROM visit_log
 
 
 def weblog_duplicate_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct whole rows and exact repeats of the raw log."""
     return duplicate_counts(_log(spark, source_dir))
 
 
@@ -77,6 +79,7 @@ def page_type_counts(log: DataFrame) -> DataFrame:
 
 
 def weblog_page_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views per page type, NULL types left out."""
     return page_type_counts(_log(spark, source_dir))
 
 
@@ -99,6 +102,7 @@ def _sql_text(value: str) -> str:
 
 
 def weblog_page_type_pattern_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views whose page type matches '101' and '1999' (unanchored), one row each."""
     return page_type_pattern_counts(_log(spark, source_dir))
 
 
@@ -116,6 +120,7 @@ def url_click_counts(log: DataFrame) -> DataFrame:
 
 
 def weblog_url_click_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views per URL, NULL URLs left out."""
     return url_click_counts(_log(spark, source_dir))
 
 
@@ -131,6 +136,7 @@ def top_clicked_urls(log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def weblog_top_clicked_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most viewed URLs with their position."""
     return top_clicked_urls(_log(spark, source_dir))
 
 
@@ -148,6 +154,7 @@ def user_visit_histogram(log: DataFrame) -> DataFrame:
 
 
 def weblog_user_visit_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many visitors (IPs) made exactly n views, with their share."""
     return user_visit_histogram(_log(spark, source_dir))
 
 
@@ -166,6 +173,7 @@ def url_visit_histogram(log: DataFrame) -> DataFrame:
 
 
 def weblog_url_visit_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many URLs were viewed exactly n times, with their share."""
     return url_visit_histogram(_log(spark, source_dir))
 
 
@@ -189,6 +197,7 @@ def dynamic_url_share(log: DataFrame) -> DataFrame:
 
 
 def weblog_dynamic_url_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views of query-string URLs per page type with their percentage."""
     return dynamic_url_share(_log(spark, source_dir))
 
 
@@ -208,6 +217,7 @@ def dynamic_url_samples(log: DataFrame, types: Sequence[str] = ("301001", "10700
 
 
 def weblog_dynamic_url_samples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five smallest query-string URLs of the lawyer and article page types."""
     return dynamic_url_samples(_log(spark, source_dir))
 
 
@@ -228,6 +238,7 @@ def repeat_page_users(log: DataFrame) -> DataFrame:
 
 
 def weblog_repeat_page_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who viewed some page more than once."""
     return repeat_page_users(_log(spark, source_dir))
 
 
@@ -257,6 +268,7 @@ def dirty_profile(log: DataFrame) -> DataFrame:
 
 
 def weblog_dirty_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows caught by each cleaning rule, before cleaning."""
     return dirty_profile(_log(spark, source_dir))
 
 
@@ -281,6 +293,7 @@ def paginated_url_counts(log: DataFrame, patterns: Sequence[str] = PAGINATION_PA
 
 
 def weblog_paginated_url_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """URLs that look paginated, counted once per matching pattern, with a weight."""
     return paginated_url_counts(_log(spark, source_dir))
 
 
@@ -301,6 +314,7 @@ def paginated_visit_count(log: DataFrame) -> DataFrame:
 
 
 def weblog_paginated_visit_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct rows that are second or later pages of an article."""
     return paginated_visit_count(_log(spark, source_dir))
 
 
@@ -360,6 +374,7 @@ def topic_slice(clean: DataFrame, token: str = TOPIC_TOKEN) -> DataFrame:
 
 
 def weblog_topic_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct visitor and URL pairs of the marriage-law topic in the cleaned log."""
     return topic_slice(clean_log(_log(spark, source_dir)))
 
 
@@ -380,6 +395,7 @@ def topic_pairs(log: DataFrame, token: str = TOPIC_TOKEN, n: int = 2) -> DataFra
 
 
 def weblog_min_activity_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Topic pairs of visitors with more than two distinct topic pages."""
     return topic_pairs(_log(spark, source_dir))
 
 
@@ -395,6 +411,7 @@ def user_histories(pairs: DataFrame) -> DataFrame:
 
 
 def weblog_user_histories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each active topic visitor's sorted URLs."""
     return user_histories(topic_pairs(_log(spark, source_dir)))
 
 
