@@ -23,7 +23,9 @@ from footfall.functions.subscriber import (
     is_broadband, tenure_bands)
 from footfall.operators.relational import first_per_key
 from footfall.plans import subscribers as subs
+from footfall.session import job_dir
 from footfall.sources.catalog import write_table
+from footfall.sources.files import save_dataset
 
 AS_OF = dt.datetime(2018, 8, 1, tzinfo=dt.timezone.utc)
 LABEL_COLUMNS = ("phone_no", "label", "class")
@@ -146,17 +148,22 @@ def label_broadband_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
     return broadband_tenure(subs.cleaned(spark, source_dir, "user_messages"))
 
 
-def all_labels(spark: SparkSession, source_dir: str) -> list[DataFrame]:
-    bills = subs.cleaned(spark, source_dir, "bill_events")
-    orders = subs.cleaned(spark, source_dir, "order_index")
-    messages = subs.cleaned(spark, source_dir, "user_messages")
+def all_labels(bills: DataFrame, orders: DataFrame, messages: DataFrame) -> list[DataFrame]:
+    """The eight label kinds from cleaned bills, orders and subscriber records."""
     return [consume_content(bills), tv_spend(bills), broadband_spend(bills), offer_names(orders),
             broadband_product(orders), service_brand(messages), tv_tenure(messages), broadband_tenure(messages)]
 
 
 def subscriber_profile(spark: SparkSession, source_dir: str, table: str = "subscriber_labels") -> DataFrame:
-    """Write every label kind into one table partitioned by class; each kind replaces only its class."""
-    for labels in all_labels(spark, source_dir):
+    """Write every label kind into one table partitioned by class; each kind replaces only its class.
+
+    The eight kinds are eight writes; each cleaned input is stored once first,
+    so the whole-row de-duplication runs once per table, not once per kind.
+    """
+    out = job_dir(spark, "subscriber_profile", source_dir)
+    cleaned = {t: save_dataset(subs.cleaned(spark, source_dir, t), f"{out}/{t}")
+               for t in ("bill_events", "order_index", "user_messages")}
+    for labels in all_labels(cleaned["bill_events"], cleaned["order_index"], cleaned["user_messages"]):
         write_table(labels, table, partition_by=["class"])
     return spark.read.table(table).select(*LABEL_COLUMNS)
 
@@ -194,14 +201,19 @@ def retention_target_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def retention_frame(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Spend level, TV tenure, daily hours and target per subscriber present in all four."""
+    """Spend level, TV tenure, daily hours and target per subscriber present in all four.
+
+    Each cleaned table is one DataFrame used by every branch, so the plan
+    shares its de-duplication instead of repeating it.
+    """
     bills = subs.cleaned(spark, source_dir, "bill_events")
     messages = subs.cleaned(spark, source_dir, "user_messages")
     viewing = subs.cleaned(spark, source_dir, "media_index")
+    orders = subs.cleaned(spark, source_dir, "order_index")
     spend = tv_spend(bills).select("phone_no", F.col("label").alias("tv_consume_level"))
     tenure_ = tv_tenure(messages).select("phone_no", F.col("label").alias("tv_access_duration"))
     hours = subs.daily_viewing_hours(viewing)
-    target = retention_target_job(spark, source_dir)
+    target = retention_target(messages, retained_subscribers(orders, messages, viewing))
     return (spend.join(tenure_, "phone_no").join(hours, "phone_no").join(target, "phone_no")
             .select("phone_no", "tv_consume_level", "tv_access_duration", "avg_duration", "final_tag"))
 
