@@ -219,12 +219,15 @@ def weblog_als_job(spark: SparkSession, source_dir: str, table: str = "weblog_re
     save_dataset(test, f"{out}/test_ratings")
     model = _als(10, 5, 0.01).fit(train)
     save_model(model, f"{out}/model")
-    recs = (model.recommendForAllUsers(10)
-            .select("uid", F.inline("recommendations"))
+    write_table(decode_recommendations(model.recommendForAllUsers(10), users, items), table)
+    return spark.read.table(table)
+
+
+def decode_recommendations(recs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Flatten ``uid, recommendations[(pid, rating)]`` into rows and map the ids back to user and URL text."""
+    return (recs.select("uid", F.inline("recommendations"))
             .join(users, "uid", "left").join(items, "pid", "left")
             .select("userid", "fullurl", F.col("rating").cast("float").alias("rating")))
-    write_table(recs, table)
-    return spark.read.table(table)
 
 
 def _saved_weblog_model(spark: SparkSession, source_dir: str) -> tuple[ALSModel, DataFrame]:

@@ -123,3 +123,12 @@ def test_owner_rule_drops_nulls_and_keeps_short_code(spark):
                                   SCHEMAS["bill_events"])
     assert [r.phone_no for r in subscribers.clean_bills(bills).collect()] == ["1"]
     assert subscribers.clean_bills(bills.unionByName(bills)).filter(F.col("phone_no") == "1").count() == 1
+
+
+def test_recommendations_decode_to_text(spark):
+    recs = spark.createDataFrame([(0, [(1, 0.5), (0, 0.25)]), (1, [])],
+                                 "uid int, recommendations array<struct<pid:int,rating:float>>")
+    users = spark.createDataFrame([("u0", 0), ("u1", 1)], "userid string, uid int")
+    items = spark.createDataFrame([(None, 0), ("p1", 1)], "fullurl string, pid int")
+    got = sorted(tuple(r) for r in recommend.decode_recommendations(recs, users, items).collect())
+    assert got == [("u0", None, 0.25), ("u0", "p1", 0.5)]
