@@ -130,5 +130,5 @@ def test_recommendations_decode_to_text(spark):
                                  "uid int, recommendations array<struct<pid:int,rating:float>>")
     users = spark.createDataFrame([("u0", 0), ("u1", 1)], "userid string, uid int")
     items = spark.createDataFrame([(None, 0), ("p1", 1)], "fullurl string, pid int")
-    got = sorted(tuple(r) for r in recommend.decode_recommendations(recs, users, items).collect())
-    assert got == [("u0", None, 0.25), ("u0", "p1", 0.5)]
+    got = sorted((tuple(r) for r in recommend.decode_recommendations(recs, users, items).collect()), key=repr)
+    assert got == sorted([("u0", None, 0.25), ("u0", "p1", 0.5)], key=repr)
