@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _messages(df: DataFrame) -> DataFrame:
+def topic_messages(df: DataFrame) -> DataFrame:
+    """``seq, arrived, line`` from the connector's ``offset, timestamp, value`` columns."""
     return df.select(F.col("offset").alias("seq"), F.col("timestamp").alias("arrived"),
                      F.col("value").cast("string").alias("line"))
 
@@ -21,7 +22,7 @@ def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Every message of ``topic`` from the earliest offset to the latest, as a bounded table."""
     df = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
           .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
-    return _messages(df)
+    return topic_messages(df)
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None):
@@ -30,4 +31,4 @@ def stream_topic(spark: SparkSession, servers: str, topic: str, max_offsets_per_
               .option("subscribe", topic).option("startingOffsets", "earliest"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return _messages(reader.load())
+    return topic_messages(reader.load())

@@ -72,3 +72,18 @@ def test_window_folders_keep_each_emission_once(spark, tmp_path):
     assert sorted(os.listdir(os.path.join(root, "2019-08-07-09-00-00"))) == ["batch-0", "batch-1"]
     got = spark.read.option("recursiveFileLookup", "true").text(os.path.join(root, "2019-08-07-09-01-00")).collect()
     assert [r.value for r in got] == ["(3,Array((4,0.25)))"]
+
+
+def test_topic_records_become_message_rows(spark):
+    import datetime as dt
+
+    from footfall.plans.shop import parse_messages
+    from footfall.sources.kafka import topic_messages
+    # Made-up topic record for the test, shaped like the connector's output.
+    line = "421565168403,Ann,30,woman,310142,1.50,415077,buy,1000001,a@x.example,2019-08-07"
+    records = spark.createDataFrame([(7, dt.datetime(2019, 8, 7, 9, 0), bytearray(line.encode("utf-8")))],
+                                    "offset long, timestamp timestamp, value binary")
+    messages = topic_messages(records)
+    assert messages.columns == ["seq", "arrived", "line"]
+    assert [r.line for r in messages.collect()] == [line]
+    assert parse_messages(messages).first()["tel"] == "1000001"
