@@ -72,6 +72,7 @@ JOBS = {
     "retention_target": labels.retention_target_job,
     "retention_dataset": labels.retention_dataset,
     "retention_svm": classify.retention_svm,
+    "retention_svm_accuracy": classify.retention_svm_accuracy,
     # ad fraud
     "ad_drop_columns": fraud.ad_drop_columns,
     "ad_time_slices": fraud.ad_time_slices,
@@ -87,6 +88,7 @@ JOBS = {
     "fraud_random_forest": classify.fraud_random_forest,
     "classification_metrics": classify.classification_metrics,
     "confusion_matrix": classify.confusion_matrix,
+    "fraud_tree_metrics": classify.fraud_tree_metrics,
     # shop events and streams
     "shop_parse_events": shop.shop_parse_events,
     "shop_ratings": shop.shop_ratings,

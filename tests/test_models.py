@@ -93,3 +93,14 @@ def test_retention_svm_predicts_held_out_subscribers(spark, medium_dir):
     dataset = classify.retention_frame(spark, medium_dir).count()
     assert preds and {r.prediction for r in preds} <= {0, 1}
     assert 0.1 < len(preds) / dataset < 0.3
+
+
+def test_reported_metrics_match_the_predictions(spark, medium_dir):
+    tree = classify.fraud_tree_metrics(spark, medium_dir).first()
+    rows = classify.fraud_decision_tree(spark, medium_dir).collect()
+    assert tree.accuracy == pytest.approx(_accuracy(rows))
+    assert tree.test_error == pytest.approx(1 - _accuracy(rows))
+    svm = classify.retention_svm_accuracy(spark, medium_dir).first()
+    preds = classify.retention_svm(spark, medium_dir).collect()
+    assert svm.n_rows == len(preds)
+    assert svm.n_correct == sum(r.prediction == r.final_tag for r in preds)
