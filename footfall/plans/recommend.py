@@ -55,9 +55,15 @@ def item_similarity(pairs: DataFrame) -> DataFrame:
     return cosine_similarity(pairs, "realip", "fullurl")
 
 
+def topic_incidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active topic (visitor, URL) pairs, materialised once: every similarity branch reads them."""
+    ensure_checkpoint_dir(spark)
+    return weblog.topic_pairs(_log(spark, source_dir)).checkpoint()
+
+
 def item_cosine_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cosine similarity of topic URLs over all active topic visitors, both directions."""
-    return item_similarity(weblog.topic_pairs(_log(spark, source_dir))).select("item", "other", "similarity")
+    return item_similarity(topic_incidence(spark, source_dir)).select("item", "other", "similarity")
 
 
 def nominate(similarity: DataFrame, test_pairs: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def nominate(similarity: DataFrame, test_pairs: DataFrame) -> DataFrame:
 
 def nearest_item(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each test visit, the most similar other URL under training-visitor cosine similarity."""
-    train, test = split_visitors(weblog.topic_pairs(_log(spark, source_dir)))
+    train, test = split_visitors(topic_incidence(spark, source_dir))
     return nominate(item_similarity(train), test)
 
 
