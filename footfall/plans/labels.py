@@ -52,7 +52,7 @@ def broadband_spend(bills: DataFrame) -> DataFrame:
 
 
 def _latest(df: DataFrame, tie_col: str) -> DataFrame:
-    return first_per_key(df, ["phone_no"], [("optdate", False, False), (tie_col, True, True)])
+    return first_per_key(df, ["phone_no"], [("optdate", False, False), (tie_col, True, False)])
 
 
 def offer_names(orders: DataFrame) -> DataFrame:
@@ -257,7 +257,7 @@ SELECT phone_no,
 FROM ({_S.AVERAGE_BILL_BROADBAND_SQL})
 """
 
-_LATEST = "row_number() OVER (PARTITION BY phone_no ORDER BY optdate DESC NULLS LAST, {tie} ASC NULLS FIRST)"
+_LATEST = "row_number() OVER (PARTITION BY phone_no ORDER BY optdate DESC NULLS LAST, {tie} ASC NULLS LAST)"
 
 LABEL_OFFER_NAME_SQL = f"""
 WITH base AS (SELECT * FROM ({_S.CLEAN_ORDERS_SQL}) WHERE cost >= 0 AND NOT contains(offername, '空包')),
