@@ -26,6 +26,7 @@ JOBS = {
     "min_activity_users": weblog.weblog_min_activity_users,
     "user_histories": weblog.weblog_user_histories,
     "weblog_canonicalize_job": weblog.weblog_canonicalize_job,
+    "weblog_daily_traffic": weblog.weblog_daily_traffic,
     # recommenders
     "item_cosine_similarity": recommend.item_cosine_similarity,
     "nearest_item": recommend.nearest_item,

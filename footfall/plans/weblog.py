@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import utc_date
 from footfall.functions.url import collapse_page_numbers, first_page_url, is_paginated, strip_query
 from footfall.operators.relational import (
     duplicate_counts, scalar, semi_join_null_safe, share_histogram, top_k, top_k_per_group)
@@ -327,6 +328,40 @@ SELECT count(*) AS n_rows FROM (SELECT DISTINCT * FROM visit_log) WHERE {PAGINAT
 """
 
 
+def traffic_by_period(log: DataFrame) -> DataFrame:
+    """Views, distinct visitors and distinct pages per UTC calendar day and per month.
+
+    ``period`` is ``day`` or ``month`` and ``period_start`` the first day of it.
+    Both levels come from one aggregation at (day, visitor) and (day, page)
+    grain, so a busy day costs one partial row per task before the shuffle.
+    """
+    dated = log.select(utc_date(F.col("timestamps")).alias("day"), "realip", "fullurl")
+    levels = []
+    for period, start in (("day", F.col("day")), ("month", F.trunc("day", "month"))):
+        levels.append(dated.groupBy(start.alias("period_start")).agg(
+            F.count(F.lit(1)).cast("long").alias("n_views"),
+            F.count_distinct("realip").cast("long").alias("n_visitors"),
+            F.count_distinct("fullurl").cast("long").alias("n_pages")
+        ).select(F.lit(period).alias("period"), "period_start", "n_views", "n_visitors", "n_pages"))
+    return levels[0].unionByName(levels[1])
+
+
+def weblog_daily_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views, distinct visitors and distinct pages of the raw log per day and per month."""
+    return traffic_by_period(_log(spark, source_dir))
+
+
+WEBLOG_DAILY_TRAFFIC_SQL = """
+SELECT 'day' AS period, CAST(timestamps AS DATE) AS period_start, count(*) AS n_views,
+       count(DISTINCT realip) AS n_visitors, count(DISTINCT fullurl) AS n_pages
+FROM visit_log GROUP BY 2
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', CAST(timestamps AS DATE)) AS DATE), count(*), count(DISTINCT realip),
+       count(DISTINCT fullurl)
+FROM visit_log GROUP BY 2
+"""
+
+
 # ---------------------------------------------------------------- cleaning
 
 def clean_log(log: DataFrame) -> DataFrame:

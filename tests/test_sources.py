@@ -55,7 +55,7 @@ def test_replayed_micro_batch_replaces_its_rows(spark, tmp_path):
 
 def test_job_registry_runs_by_name(spark, small_dir):
     from footfall.jobs import JOBS
-    assert len(JOBS) == 92
+    assert len(JOBS) == 93
     assert all((job.__doc__ or "").strip() for job in JOBS.values())
     assert JOBS["weblog_overview"](spark, small_dir).first()["n_rows"] > 0
 

@@ -2,11 +2,12 @@
 
 import pytest
 
-from footfall.plans import fraud, labels, shop, subscribers
+from footfall.plans import fraud, labels, shop, subscribers, weblog
 from footfall.streaming.shop_stream import daily_minute_totals, sliding_ratings
 from tests.oracle import normalise
 
 QUERIES = [
+    weblog.weblog_daily_traffic,
     subscribers.average_monthly_bill_job,
     labels.label_tv_tenure,
     labels.label_broadband_tenure,

@@ -23,6 +23,7 @@ CASES = [
     (w.weblog_min_activity_users, w.MIN_ACTIVITY_USERS_SQL),
     (w.weblog_user_histories, w.USER_HISTORIES_SQL),
     (w.weblog_canonicalize_job, w.CANONICALIZE_SQL),
+    (w.weblog_daily_traffic, w.WEBLOG_DAILY_TRAFFIC_SQL),
 ]
 
 
