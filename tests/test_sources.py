@@ -87,3 +87,21 @@ def test_topic_records_become_message_rows(spark):
     assert messages.columns == ["seq", "arrived", "line"]
     assert [r.line for r in messages.collect()] == [line]
     assert parse_messages(messages).first()["tel"] == "1000001"
+
+
+def test_compaction_keeps_latest_rows_and_later_batches(spark, tmp_path):
+    from footfall.streaming.sinks import compact
+    path = os.path.join(tmp_path, "sink")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    write_batch_partition(spark.createDataFrame([("a", 1), ("b", 1)], schema), path, 0)
+    write_batch_partition(spark.createDataFrame([("a", 2)], schema), path, 1)
+    assert compact(spark, path, ["k"], schema) == 1
+    write_batch_partition(spark.createDataFrame([("b", 3), ("c", 1)], schema), path, 2)
+    write_batch_partition(spark.createDataFrame([("b", 3), ("c", 1)], schema), path, 2)
+    got = {r.k: r.v for r in read_latest(spark, path, ["k"], schema).collect()}
+    assert got == {"a": 2, "b": 3, "c": 1}
+    assert compact(spark, path, ["k"], schema) == 2
+    write_batch_partition(spark.createDataFrame([("a", 9)], schema), path, 3)
+    got = {r.k: r.v for r in read_latest(spark, path, ["k"], schema).collect()}
+    assert got == {"a": 9, "b": 3, "c": 1}
+    assert spark.read.parquet(path).count() == 6
