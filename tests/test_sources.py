@@ -105,3 +105,10 @@ def test_compaction_keeps_latest_rows_and_later_batches(spark, tmp_path):
     got = {r.k: r.v for r in read_latest(spark, path, ["k"], schema).collect()}
     assert got == {"a": 9, "b": 3, "c": 1}
     assert spark.read.parquet(path).count() == 6
+
+
+def test_command_line_writes_a_job_result(spark, small_dir, tmp_path):
+    from footfall.__main__ import main
+    out = os.path.join(tmp_path, "overview")
+    assert main(["weblog_overview", small_dir, "--output", out, "--master", "local[2]"]) == 0
+    assert spark.read.parquet(out).first()["n_rows"] > 0
