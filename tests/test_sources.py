@@ -110,5 +110,6 @@ def test_compaction_keeps_latest_rows_and_later_batches(spark, tmp_path):
 def test_command_line_writes_a_job_result(spark, small_dir, tmp_path):
     from footfall.__main__ import main
     out = os.path.join(tmp_path, "overview")
-    assert main(["weblog_overview", small_dir, "--output", out, "--master", "local[2]"]) == 0
+    assert main(["weblog_overview", small_dir, "--output", out, "--master", "local[2]", "--shuffle-partitions",
+                 spark.conf.get("spark.sql.shuffle.partitions")]) == 0
     assert spark.read.parquet(out).first()["n_rows"] > 0
