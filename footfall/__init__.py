@@ -6,4 +6,4 @@ streams, ad-fraud traffic features and classifiers, and subscriber cleaning,
 labelling and retention modelling, all written as DataFrame jobs.
 """
 
-__all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
+__all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "jobs"]
