@@ -45,6 +45,29 @@ def association_rules(model) -> DataFrame:
         F.col("confidence").cast("double"), F.col("lift").cast("double"), F.col("support").cast("double"))
 
 
+def rules_from_itemsets(itemsets: DataFrame, n_baskets, min_confidence: float) -> DataFrame:
+    """Rules ``S minus c -> c`` for every frequent set ``S`` of two or more items and every ``c`` in it.
+
+    Each set is exploded into its candidate rules and joined to the set table
+    on the antecedent (frequent by downward closure) and to the single-item
+    sets for the lift; ``n_baskets`` may be a number or a scalar column. The
+    antecedent keeps the set's sorted order.
+    """
+    n = F.lit(n_baskets) if not isinstance(n_baskets, F.Column) else n_baskets
+    candidates = (itemsets.filter(F.size("items") >= 2)
+                  .select("items", F.col("freq").alias("_fs"), F.explode("items").alias("_c"))
+                  .select(F.array_except("items", F.array("_c")).alias("antecedent"),
+                          F.array("_c").alias("consequent"), "_fs", "_c"))
+    antecedents = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_fa"))
+    singles = itemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("_c"), F.col("freq").alias("_fc"))
+    confidence = F.col("_fs") / F.col("_fa")
+    return (candidates.join(antecedents, "antecedent").join(singles, "_c")
+            .filter(confidence >= min_confidence)
+            .select("antecedent", "consequent", confidence.cast("double").alias("confidence"),
+                    (confidence / (F.col("_fc") / n)).cast("double").alias("lift"),
+                    (F.col("_fs") / n).cast("double").alias("support")))
+
+
 def one_item_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """Rules ``{a} -> c`` straight from the frequent pairs and singletons, without the full rule set."""
     singles = itemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("a"), F.col("freq").alias("fa"))

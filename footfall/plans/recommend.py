@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 
 from footfall.operators.dense_ids import dense_ids
 from footfall.operators.itemsets import (
-    association_rules, fit_fpgrowth, frequent_itemsets, one_item_rules, recommend_by_rules)
-from footfall.operators.relational import count_histogram, hash_split, over_histogram
+    association_rules, fit_fpgrowth, frequent_itemsets, one_item_rules, recommend_by_rules, rules_from_itemsets)
+from footfall.operators.relational import count_histogram, hash_split, over_histogram, scalar
 from footfall.operators.skew import ROWS, key_rows, salted_join
 from footfall.operators.similarity import cosine_similarity, most_similar
 from footfall.plans import weblog
@@ -306,7 +306,9 @@ def frequent_url_sets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def url_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rules 'page set implies one page' from the frequent page sets."""
-    return association_rules(_fpgrowth(spark, source_dir)[1])
+    basket_rows, model = _fpgrowth(spark, source_dir)
+    n_baskets = scalar(basket_rows.agg(F.count(F.lit(1))))
+    return rules_from_itemsets(frequent_itemsets(model), n_baskets, MIN_CONFIDENCE)
 
 
 def rule_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -79,6 +79,13 @@ def test_itemsets_rules_and_predictions_match_brute_force(basket_df, min_support
     for k, v in want_rules.items():
         assert got_rules[k] == pytest.approx(v)
 
+    from footfall.operators.itemsets import rules_from_itemsets
+    direct = {(tuple(r["antecedent"]), tuple(r["consequent"])): (r["confidence"], r["lift"], r["support"])
+              for r in rules_from_itemsets(frequent_itemsets(model), len(BASKETS), min_confidence).collect()}
+    assert direct.keys() == want_rules.keys()
+    for k, v in want_rules.items():
+        assert direct[k] == pytest.approx(v)
+
     want_pred = brute_predictions(BASKETS, want_rules)
     rules_df = association_rules(model)
     if min_confidence <= min_support:
@@ -122,3 +129,16 @@ def test_single_basket_support_is_refused_on_wide_baskets(spark):
                                  "userid string, url_sets array<string>")
     with pytest.raises(ValueError):
         fit_fpgrowth(wide, "url_sets", 0.01, 0.003)
+
+
+def test_web_log_rules_agree_with_spark_ml(spark, medium_dir):
+    from footfall.operators.itemsets import association_rules as ml_rules
+    basket_rows, model = recommend._fpgrowth(spark, medium_dir)
+    want = ml_rules(model).select(F.array_join("antecedent", "|").alias("a"), F.col("consequent")[0].alias("c"),
+                                  F.round("confidence", 9).alias("cf"), F.round("lift", 6).alias("l"),
+                                  F.round("support", 9).alias("s"))
+    got = recommend.url_association_rules(spark, medium_dir).select(
+        F.array_join("antecedent", "|").alias("a"), F.col("consequent")[0].alias("c"),
+        F.round("confidence", 9).alias("cf"), F.round("lift", 6).alias("l"), F.round("support", 9).alias("s"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
