@@ -9,6 +9,7 @@ where ``v`` led. A word then has one path through the automaton, and the path's
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -172,9 +173,16 @@ def _map_column(df: DataFrame, tokenizer_file: str, column: str, to: str, kind:
     return source.mapInArrow(run, schema)
 
 
-def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Encode and decode every text: ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
-    coded = encode(docs.select("doc_id", "text"), tokenizer_file).select(
+def vocabulary_file(path: str | None = None) -> str:
+    """``path``, or the byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_round_trips(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode and decode all documents: ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
+    path = vocabulary_file(tokenizer_file)
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
+    coded = encode(docs, path).select(
         "doc_id", "ids", F.sha2("ids", 256).alias("ids_sha256"), (F.length("ids") / 4).cast("long").alias("n_tokens"))
-    return decode(coded, tokenizer_file).select(
+    return decode(coded, path).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.bpe import byte_letters
+from footfall.llm.bpe import byte_letters, vocabulary_file
 
 #: Words whose lengths a task remembers, and the length up to which it does.
 REMEMBERED_WORDS, REMEMBERED_CHARS = 500_000, 40
@@ -103,8 +103,8 @@ def count_pieces(docs: DataFrame, pieces: list[str], mark: str = WORD_MARK, as_b
     return source.mapInArrow(run, source.select("doc_id").schema.add("n_words", "long").add("n_pieces", "long"))
 
 
-def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_file: str) -> DataFrame:
+def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Lengths of all documents in pieces of a byte-level vocabulary file."""
-    with open(tokenizer_file, encoding="utf-8") as file:
+    with open(vocabulary_file(tokenizer_file), encoding="utf-8") as file:
         pieces = list(json.load(file)["model"]["vocab"])
     return count_pieces(spark.read.parquet(f"{source_dir}/documents.parquet"), pieces)

@@ -1,6 +1,7 @@
 """The tokenization automaton against the tokenizers library."""
 
 import array
+import hashlib
 import json
 import os
 import random
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from footfall.llm.bpe import Automaton, decode, encode
+from footfall.llm.bpe import Automaton, decode, document_round_trips, encode
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,10 @@ def test_columns_round_trip(spark, path, odd_dir):
     assert all(r.decoded == (r.text or "") for r in rows) and len(rows) == docs.count()
     assert [array.array("I", r.ids).tolist() for r in rows] == library_ids(path, [r.text or "" for r in rows])
     assert encode(docs.limit(0), path).collect() == []
+
+
+def test_every_document_comes_back(spark, small_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(small_dir, "documents.parquet")).collect()}
+    got = {r.doc_id: r for r in document_round_trips(spark, small_dir).collect()}
+    assert {i: hashlib.sha256(t.encode()).hexdigest() for i, t in texts.items()} == {
+        i: r.decoded_sha256 for i, r in got.items()}
