@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents less the lines that earlier ones have, with their lengths brought up to date."""
+    """Documents less the lines that other ones keep, with their lengths brought up to date."""
     return drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -38,30 +38,28 @@ def _leaves(words: Column) -> Column:
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """Drop every line of ``text`` whose template occurs in a document with a smaller ``doc_id``.
+    """Drop lines of ``text`` whose template occurs in other texts, from all of them but one.
 
-    The first document keeps its lines, so no text is lost, and repetitions within a document stay. A document
-    that would keep less than a fifth of its text is a whole copy; it is left as it is, for a step that compares
-    documents. All rows and columns are returned. Blank lines are no templates; null and empty texts, and rows
-    without an id, stay as they are. Rows that repeat an id count as one document.
+    The text with the smallest hash keeps its lines, so no line is lost altogether; equal texts lose the same
+    lines, and repetitions within a text stay. A text that would keep less than a fifth of its characters is a
+    copy of another one as a whole; it is left as it is, for a step that compares documents. All rows and columns
+    are returned. Blank lines are no templates, and null and empty texts stay as they are.
     """
-    numbered = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_print"), "text")
-    leaves = (numbered.filter("_id IS NOT NULL AND text IS NOT NULL")
-              .select("_id", "_print", F.posexplode(F.split("text", "\n")).alias("_line", "text"))
-              .select("_id", "_print", "_line", F.explode(template_keys(F.col("text"))).alias("_leaf")))
-    recurring = (leaves.groupBy("_leaf").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
+    leaves = (docs.select(F.xxhash64("text").alias("_print"), "text").filter("text IS NOT NULL")
+              .select("_print", F.posexplode(F.split("text", "\n")).alias("_line", "text"))
+              .select("_print", "_line", F.explode(template_keys(F.col("text"))).alias("_leaf")))
+    recurring = (leaves.groupBy("_leaf").agg(F.min("_print").alias("_first"), F.max("_print").alias("_last"))
                  .filter("_first < _last").drop("_last"))
-    later = (leaves.join(recurring, "_leaf").filter("_id > _first")
-             .groupBy("_id", "_print").agg(F.collect_set("_line").alias("_drop")))
-    joined = docs.withColumn("_print", F.xxhash64("text")).join(
-        later.withColumnRenamed("_print", "_of"), (F.col("doc_id") == F.col("_id")) & (F.col("_print") == F.col("_of")), "left")
+    later = (leaves.join(recurring, "_leaf").filter("_print > _first")
+             .groupBy("_print").agg(F.collect_set("_line").alias("_drop")))
     gone = F.map_from_arrays("_drop", F.transform("_drop", lambda x: F.lit(True)))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.map_contains_key(gone, i)), "\n")
     short = F.when(F.col("_drop").isNotNull(), kept)
     text = F.when(F.length(short) >= LEAST_KEPT * F.length("text"), short).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return (docs.withColumn("_print", F.xxhash64("text")).join(later, "_print", "left")
+            .withColumn("text", text).select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents, less the lines that earlier documents have."""
+    """All documents, less the lines that other documents keep."""
     return drop_recurring_lines(spark.read.parquet(f"{source_dir}/documents.parquet"))

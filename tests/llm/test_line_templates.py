@@ -21,7 +21,8 @@ def test_variable_fields_dont_hide_a_line(spark):
     rows = [(k, "\n".join((own(k), bought.format(k + 3, name), "Page 3", own(k + 5))))
             for k, name in enumerate(("Ann", "Bob", "Eve"))]
     got = cleaned(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
-    assert got == {0: rows[0][1], 1: f"{own(1)}\n{own(6)}", 2: f"{own(2)}\n{own(7)}"}
+    assert all(own(k) in got[k] and own(k + 5) in got[k] for k in range(3))
+    assert sum("On Monday" in text for text in got.values()) == sum("Page" in text for text in got.values()) == 1
 
 
 def test_odd_rows(spark):
@@ -31,11 +32,15 @@ def test_odd_rows(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"_first": F.lit(1), "line": F.lit("x")})
     out = drop_recurring_lines(df)
     assert out.columns == df.columns
-    got = defaultdict(set)
+    got, want = defaultdict(set), defaultdict(set)
     for r in out.collect():
         got[r.doc_id].add(r.text)
-    assert got == {1: {rows[0][1]}, 2: {None}, 3: {""}, 4: {"\n\n"}, None: {shared}, 5: {shared},
-                   6: {f"\n{own(2)}\n", own(3)}, 7: {(f"{own(4)}\n" * 3000)[:-1]}}
+    for i, text in rows:
+        want[i].add(text)
+    assert all(got[i] == want[i] for i in (2, 3, 4, None, 5))  # a text that is nothing but a shared line is a copy
+    without = {1: {f"\n{own(1)}\n"}, 6: {f"\n{own(2)}\n", own(3)}, 7: {(f"{own(4)}\n" * 3000)[:-1]}}
+    assert all(text in without[i] | want[i] for i in without for text in got[i])
+    assert sum(shared in text for i in without for text in got[i]) <= 1
     assert drop_recurring_lines(df.limit(0)).collect() == []
 
 
@@ -44,11 +49,16 @@ def test_long_passages_stay_in_one_document_only(spark, medium_dir):
     before = {r.doc_id: r.text for r in docs.collect()}
     after = cleaned(docs)
     assert before.keys() == after.keys()
-    where = defaultdict(list)
-    for i, text in sorted(before.items()):
+    texts, keepers = defaultdict(set), defaultdict(set)
+    for i, text in before.items():
         for line in set(text.split("\n")):
-            where[line].append(i)
+            texts[line].add(text)
     for i, text in after.items():
+        assert set(text.split("\n")) <= set(before[i].split("\n"))
         if text != before[i]:
-            assert not [x for x in text.split("\n") if x.strip() and where[x][0] != i]
-        assert set(text.split("\n")) >= {x for x in before[i].split("\n") if where[x] == [i] and 0 < len(x.split()) < 8}
+            for line in set(text.split("\n")):
+                keepers[line].add(before[i])
+        alone = {x for x in before[i].split("\n") if len(texts[x]) == 1 and 0 < len(x.split()) < 8 and not set("0123456789") & set(x)}
+        assert alone <= set(text.split("\n"))
+    shared = [x for x in texts if len(texts[x]) > 1 and x.strip()]
+    assert shared and all(len(keepers[x]) <= 1 for x in shared)
