@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.bpe import decode, encode, vocabulary_file
+from footfall.llm.bpe import round_trip, vocabulary_file
 from footfall.llm.contamination import drop_contaminated
 from footfall.llm.labelled import in_fold
 from footfall.llm.line_templates import drop_recurring_lines
@@ -39,10 +39,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of the documents, with whether decoding them gives the text again."""
-    path = vocabulary_file()
-    coded = decode(encode(docs, path), path)
-    return coded.select("doc_id", "lang", "source", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return round_trip(docs, vocabulary_file()).select(
+        "doc_id", "lang", "source", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
 STAGES = [

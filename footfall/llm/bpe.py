@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,8 +21,22 @@ from pyspark.sql import functions as F
 
 #: How texts are cut into words before merging; merges never cross these cuts.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words whose ids a task remembers, and the length up to which it does.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 300_000, 40
+#: Words and arcs that a task remembers, and the length of a word up to which it does.
+REMEMBERED, REMEMBERED_CHARS = 150_000, 40
+
+
+class Remembered(dict):
+    """Token ids of strings, worked out when first asked for and kept while there is room."""
+
+    def __init__(self, make):
+        super().__init__()
+        self._make = make
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._make(text)
+        if len(self) < REMEMBERED and len(text) <= REMEMBERED_CHARS:
+            self[text] = ids
+        return ids
 
 
 def byte_letters() -> dict[str, int]:
@@ -31,6 +46,10 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
 
 
+class SpaceRun(Exception):
+    """A text has several white-space characters in a row, so it can't be cut at each space."""
+
+
 class Automaton:
     """Compiled merges of a byte-level vocabulary file.
 
@@ -63,9 +82,13 @@ class Automaton:
                 self._made[token], self._parts[token] = when, pair
                 self.ids[self.labels[token]] = token
             self._merges.setdefault(pair, when)
-        self.longest = max(map(len, self.ids))
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self._known: dict[str, bytes] = {}
+        #: Length of the longest token with the same first three bytes.
+        self.reach: dict[bytes, int] = {}
+        for label in self.ids:
+            self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 0))
+        self.arcs: dict[int, bool] = {}
+        self._words = Remembered(lambda word: array("I", self.word(word.encode())).tobytes())
+        self._spaced = Remembered(lambda text: self._between_spaces(" " + text))
 
     def _meet(self, left: int, right: int, limit: int) -> bool:
         """Whether the state of ``left`` has the arc ``right`` once the first ``limit`` merges are in."""
@@ -81,30 +104,46 @@ class Automaton:
                 right = self._parts[right][0]
         return False
 
+    def follows(self, last: int, token: int) -> bool:
+        """Whether the state of ``last`` has the arc ``token``."""
+        arc = last * len(self.labels) + token
+        there = self.arcs.get(arc)
+        if there is None:
+            there = self._meet(last, token, len(self._merges) + 1)
+            if len(self.arcs) < REMEMBERED:
+                self.arcs[arc] = there
+        return there
+
+    def _reach(self, data: bytes, start: int) -> int:
+        return min(len(data), start + self.reach.get(data[start : start + 3], 2))
+
     def word(self, data: bytes) -> list[int]:
-        """Token ids of one word: the arcs of its path, found from left to right."""
+        """Token ids of one word: the arcs of its path.
+
+        The longest arc is tried first. Only one path leads to any place in the word, so a place from which no arc
+        goes on is left for good.
+        """
         if data in self.ids:
             return [self.ids[data]]
-        last, start = [-1] * (len(data) + 1), [0] * (len(data) + 1)
-        for end in range(1, len(data) + 1):
-            for begin in range(max(0, end - self.longest), end):
-                token = self.ids.get(data[begin:end])
-                if token is None:
-                    continue
-                if begin:
-                    step = (last[begin], token)
-                    allowed = self.arcs.get(step)
-                    if allowed is None:
-                        allowed = self.arcs[step] = self._meet(*step, len(self._merges) + 1)
-                    if not allowed:
-                        continue
-                last[end], start[end] = token, begin
-                break
-        path, end = [], len(data)
-        while end:
-            path.append(last[end])
-            end = start[end]
-        return path[::-1]
+        path, starts, dead = [], [0], set()
+        end = self._reach(data, 0)
+        while starts[-1] < len(data):
+            start = starts[-1]
+            while end > start:
+                token = self.ids.get(data[start:end])
+                if token is not None and end not in dead and (not path or self.follows(path[-1], token)):
+                    break
+                end -= 1
+            if end > start:
+                path.append(token)
+                starts.append(end)
+                end = self._reach(data, end)
+            else:
+                dead.add(start)
+                path.pop()
+                starts.pop()
+                end = start - 1
+        return path
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text, each as a little-endian unsigned 32-bit integer."""
@@ -117,17 +156,27 @@ class Automaton:
         return b"".join([*out, self._plain(text[done:])])
 
     def _plain(self, text: str) -> bytes:
-        known, out = self._known, []
-        for word in WORDS.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = b"".join([k.to_bytes(4, "little") for k in self.word(word.encode())])
-                if len(word) <= REMEMBERED_CHARS:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        """Ids of a text without added tokens, looked up by the pieces between single spaces."""
+        first, *rest = text.split(" ")
+        try:
+            return (self._between_spaces(first) if rest else self._cut_and_encode(first)) + b"".join(
+                [*map(self._spaced.__getitem__, rest[:-1]), *(self._cut_and_encode(" " + x) for x in rest[-1:])])
+        except SpaceRun:
+            return self._cut_and_encode(text)
+
+    def _between_spaces(self, text: str) -> bytes:
+        """Ids of what stands before a space. After white space, that space belongs to the same word."""
+        if text[-1:].isspace():
+            raise SpaceRun
+        return self._cut_and_encode(text)
+
+    def _cut_and_encode(self, text: str) -> bytes:
+        return b"".join(map(self._words.__getitem__, WORDS.findall(text)))
+
+    def forget(self) -> None:
+        """Free what is remembered; Python workers outlive their tasks."""
+        for kept in (self._words, self._spaced, self.arcs):
+            kept.clear()
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.labels.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
@@ -145,31 +194,43 @@ def encode(texts: DataFrame, tokenizer_file: str, column: str = "text", to: str
     Added tokens such as ``<|endoftext|>`` are taken as one token wherever the text holds them. A null or empty
     text has no ids. An existing column ``to`` is replaced.
     """
-    return _map_column(texts, tokenizer_file, column, to, "binary", pa.binary(), Automaton.encode, "")
+    return _add_columns(texts, tokenizer_file, column, {to: "binary"}, lambda known, text: (known.encode(text or ""),))
 
 
 def decode(texts: DataFrame, tokenizer_file: str, column: str = "ids", to: str = "decoded") -> DataFrame:
     """Add the text of a column of token ids; null counts as no ids, and bytes that are no UTF-8 as U+FFFD."""
-    return _map_column(texts, tokenizer_file, column, to, "string", pa.string(), Automaton.decode, b"")
+    return _add_columns(texts, tokenizer_file, column, {to: "string"}, lambda known, ids: (known.decode(ids or b""),))
+
 
+def round_trip(texts: DataFrame, tokenizer_file: str, column: str = "text") -> DataFrame:
+    """Add ``ids`` as ``encode`` does, and ``decoded``, the text that they give, in one pass."""
+    def both(known: Automaton, text: str | None) -> tuple[bytes, str]:
+        ids = known.encode(text or "")
+        return ids, known.decode(ids)
 
-def _map_column(df: DataFrame, tokenizer_file: str, column: str, to: str, kind: str, arrow: pa.DataType, step,
-                empty) -> DataFrame:
+    return _add_columns(texts, tokenizer_file, column, {"ids": "binary", "decoded": "string"}, both)
+
+
+def _add_columns(df: DataFrame, tokenizer_file: str, column: str, added: dict[str, str], step) -> DataFrame:
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = df.sparkSession.sparkContext.broadcast(file.read())
-    kept = [c for c in df.columns if c != to]
+    kept = [c for c in df.columns if c not in added]
     source = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{column}`").alias("_source_"))
+    kinds = [{"binary": pa.binary(), "string": pa.string()}[kind] for kind in added.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = compiled(spec.value)
         for batch in batches:
-            values = batch.column(len(kept))
             for first in range(0, batch.num_rows, 500):
-                made = [step(automaton, x.as_py() or empty) for x in values[first : first + 500]]
                 part = batch.slice(first, 500)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(made, arrow)], [*kept, to])
-
-    schema = source.drop("_source_").schema.add(to, kind)
+                made = zip(*(step(automaton, x.as_py()) for x in part.column(len(kept))), strict=True)
+                columns = [pa.array(values, kind) for values, kind in zip(made, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], [*kept, *added])
+        automaton.forget()
+
+    schema = source.drop("_source_").schema
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
     return source.mapInArrow(run, schema)
 
 
@@ -182,7 +243,6 @@ def document_round_trips(spark: SparkSession, source_dir: str, tokenizer_file: s
     """Encode and decode all documents: ``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
     path = vocabulary_file(tokenizer_file)
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    coded = encode(docs, path).select(
-        "doc_id", "ids", F.sha2("ids", 256).alias("ids_sha256"), (F.length("ids") / 4).cast("long").alias("n_tokens"))
-    return decode(coded, path).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trip(docs, path).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

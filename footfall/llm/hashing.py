@@ -35,7 +35,7 @@ def _base_powers(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, at least ``n`` + 1 of each."""
     if len(_powers[0]) <= n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            steps = np.full(max(n + 1, 1 << 21), base, np.uint64)
+            steps = np.full(max(n + 1, 9 << 17), base, np.uint64)
             steps[0] = 1
             _powers[k] = np.cumprod(steps)
     return _powers

@@ -22,6 +22,8 @@ from footfall.session import ensure_checkpoint_dir
 
 #: Shingles in one block of documents that are compared with each other in one task.
 BLOCK_SHINGLES = 1_000_000
+#: Bytes of sets that a task hands over at a time.
+SENT_BYTES = 4_000_000
 
 
 def size_bands(largest: int) -> list[int]:
@@ -153,9 +155,15 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [own.tobytes() for _, own in shingle_sets(batch.column(5), width)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(made, pa.binary())],
-                                             [*batch.schema.names[:5], "shingles"])
+            made, start, size = [], 0, 0
+            for row, own in shingle_sets(batch.column(5), width):
+                made.append(own.tobytes())
+                size += len(made[-1])
+                if size > SENT_BYTES or row == batch.num_rows - 1:
+                    part = batch.slice(start, len(made))
+                    yield pa.RecordBatch.from_arrays([*part.columns[:5], pa.array(made, pa.binary())],
+                                                     [*part.schema.names[:5], "shingles"])
+                    made, start, size = [], row + 1, 0
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, a, b), rows in _groups(batches):
