@@ -146,7 +146,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     shared = shared.filter("pivot < _last").drop("_last")
     sizes = firsts.groupBy(F.col("first_id").alias("doc_id")).agg(F.sum("n_shingles").alias("n"))
     members = keyed.join(shared, "key").select("doc_id", "pivot").distinct().join(sizes, "doc_id").checkpoint()
-    groups = members.groupBy("pivot").agg(F.sum("n").alias("total"), F.count("*").alias("docs")).filter("docs > 1")
+    groups = (members.groupBy("pivot").agg(F.sum("n").alias("total"), F.min("n").alias("least"), F.max("n").alias("most"),
+                                           F.count("*").alias("docs"))
+              # two sets whose sizes are too far apart can't be similar
+              .filter((F.col("docs") > 2) | (F.col("docs") == 2) & (100 * F.col("least") >= percent * F.col("most"))))
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     placed = (members.join(groups, "pivot").select("doc_id", "pivot", block.alias("own"),
