@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -43,4 +43,4 @@ def epoch_key_time(row_key: str | Column, prefix_digits: int = 2, epoch_digits:
     k = _col(row_key)
     width = prefix_digits + epoch_digits
     seconds = F.substring(k, prefix_digits + 1, epoch_digits).cast("long")
-    return F.when(k.rlike(rf"^[0-9]{{{width}}}$"), F.timestamp_seconds(seconds))
+    return F.when(k.rlike(rf"^[0-9]{{{width}}}\z"), F.timestamp_seconds(seconds))

@@ -8,31 +8,35 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.similarity import co_occurrence
 
-EXPLOSIVE_BASKET = 20
 
-
-def fit_fpgrowth(baskets: DataFrame, items: str, min_support: float, min_confidence: float,
-                 allow_single_basket: bool = False):
+def fit_fpgrowth(baskets: DataFrame, items: str, min_support: float, min_confidence: float):
     """Parallel FP-growth over ``baskets``.
 
-    When the support amounts to a single basket, every subset of every basket
-    is frequent, so one basket of ``n`` items alone yields ``2**n`` sets. Such
-    a fit is refused when some basket is wider than ``EXPLOSIVE_BASKET`` items,
-    unless ``allow_single_basket`` is set.
+    The number of frequent sets depends on ``min_support`` alone: where a single basket of ``n`` items meets it,
+    all its ``2**n`` subsets are frequent.
     """
     if min_support <= 0:
         raise ValueError("min_support must be positive")
-    if not allow_single_basket:
-        stats = baskets.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(items)).alias("widest")).first()
-        if math.ceil(min_support * stats["n"]) <= 1 and (stats["widest"] or 0) > EXPLOSIVE_BASKET:
-            raise ValueError(
-                f"min_support={min_support} over {stats['n']} baskets is met by a single basket; the widest "
-                f"basket has {stats['widest']} items, so its subsets alone are 2**{stats['widest']} frequent "
-                "sets. Raise min_support or pass allow_single_basket=True.")
     return FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=min_confidence).fit(baskets)
 
 
+def frequent_pairs(baskets: DataFrame, key: str, items: str, min_support: float) -> DataFrame:
+    """``items`` (sorted) and ``freq`` of the frequent sets of one or two items, counted without longer sets.
+
+    ``key`` tells the baskets apart; a NULL key is one basket.
+    """
+    need = math.ceil(min_support * baskets.count())
+    basket = F.concat(F.when(F.col(key).isNull(), "-").otherwise("+"), F.coalesce(F.col(key).cast("string"), F.lit("")))
+    held = baskets.select(basket.alias("basket"), F.explode(items).alias("item"))
+    singles = held.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") >= need)
+    common = held.join(singles.select("item"), "item", "left_semi")
+    pairs = co_occurrence(common, "basket", "item").filter((F.col("item") < F.col("other")) & (F.col("common") >= need))
+    return singles.select(F.array("item").alias("items"), "freq").unionByName(
+        pairs.select(F.array("item", "other").alias("items"), F.col("common").alias("freq")))
+
+
 def frequent_itemsets(model) -> DataFrame:
     """``items`` (sorted) and ``freq`` of every frequent set."""
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))

@@ -155,16 +155,18 @@ def all_labels(bills: DataFrame, orders: DataFrame, messages: DataFrame) -> list
 
 
 def subscriber_profile(spark: SparkSession, source_dir: str, table: str = "subscriber_labels") -> DataFrame:
-    """Write every label kind into one table partitioned by class; each kind replaces only its class.
+    """Write every label kind into one table partitioned by class.
 
-    The eight kinds are eight writes; each cleaned input is stored once first,
+    The eight kinds are eight writes. The first one empties the table, so a kind that has no rows any more
+    leaves no old ones; each cleaned input is stored once first,
     so the whole-row de-duplication runs once per table, not once per kind.
     """
     out = job_dir(spark, "subscriber_profile", source_dir)
     cleaned = {t: save_dataset(subs.cleaned(spark, source_dir, t), f"{out}/{t}")
                for t in ("bill_events", "order_index", "user_messages")}
-    for labels in all_labels(cleaned["bill_events"], cleaned["order_index"], cleaned["user_messages"]):
-        write_table(labels, table, partition_by=["class"])
+    kinds = all_labels(cleaned["bill_events"], cleaned["order_index"], cleaned["user_messages"])
+    for k, labels in enumerate(kinds):
+        write_table(labels, table, partition_by=["class"], keep_partitions=k > 0)
     return spark.read.table(table).select(*LABEL_COLUMNS)
 
 

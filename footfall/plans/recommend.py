@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from footfall.operators.dense_ids import dense_ids
 from footfall.operators.itemsets import (
-    association_rules, fit_fpgrowth, frequent_itemsets, one_item_rules, recommend_by_rules, rules_from_itemsets)
+    association_rules, fit_fpgrowth, frequent_itemsets, frequent_pairs, one_item_rules, recommend_by_rules,
+    rules_from_itemsets)
 from footfall.operators.relational import count_histogram, hash_split, over_histogram, scalar
 from footfall.operators.skew import ROWS, key_rows, salted_join
 from footfall.operators.similarity import cosine_similarity, most_similar
@@ -313,10 +314,11 @@ def url_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rule_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pages recommended to every basket by the association rules, less the pages it holds."""
-    basket_rows, model = _fpgrowth(spark, source_dir)
     if MIN_CONFIDENCE <= MIN_SUPPORT:
-        rules = one_item_rules(frequent_itemsets(model), MIN_CONFIDENCE)
+        basket_rows = user_baskets(spark, source_dir)
+        rules = one_item_rules(frequent_pairs(basket_rows, "userid", "url_sets", MIN_SUPPORT), MIN_CONFIDENCE)
     else:
+        basket_rows, model = _fpgrowth(spark, source_dir)
         rules = association_rules(model)
     return recommend_by_rules(basket_rows, "userid", "url_sets", rules, MIN_SUPPORT, MIN_CONFIDENCE)
 

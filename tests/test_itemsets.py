@@ -124,21 +124,29 @@ def test_rule_recommendations_exclude_held_items(spark, medium_dir):
     assert spark.createDataFrame(rows).filter(F.size("prediction") > 0).count() > 0
 
 
-def test_single_basket_support_is_refused_on_wide_baskets(spark):
-    wide = spark.createDataFrame([("u", [f"i{k}" for k in range(30)]), ("v", ["i1", "i2"])],
-                                 "userid string, url_sets array<string>")
-    with pytest.raises(ValueError):
-        fit_fpgrowth(wide, "url_sets", 0.01, 0.003)
+def test_rule_recommendations_equal_pair_counts(spark, small_dir):
+    """Also where a single basket meets the support."""
+    rows = recommend.rule_recommendations(spark, small_dir).collect()
+    counts = brute_itemsets_limited([(r["userid"], r["url_sets"]) for r in rows], recommend.MIN_SUPPORT, 2)
+    follows = {}
+    for x, y in (k for k in counts if len(k) == 2):
+        for a, c in ((x, y), (y, x)):
+            if counts[x, y] / counts[a,] >= recommend.MIN_CONFIDENCE:
+                follows.setdefault(a, set()).add(c)
+    for r in rows:
+        held = set(r["url_sets"])
+        assert r["prediction"] == sorted(set().union(*(follows.get(a, set()) for a in held)) - held)
 
 
 def test_web_log_rules_agree_with_spark_ml(spark, medium_dir):
     from footfall.operators.itemsets import association_rules as ml_rules
-    basket_rows, model = recommend._fpgrowth(spark, medium_dir)
-    want = ml_rules(model).select(F.array_join("antecedent", "|").alias("a"), F.col("consequent")[0].alias("c"),
-                                  F.round("confidence", 9).alias("cf"), F.round("lift", 6).alias("l"),
-                                  F.round("support", 9).alias("s"))
-    got = recommend.url_association_rules(spark, medium_dir).select(
-        F.array_join("antecedent", "|").alias("a"), F.col("consequent")[0].alias("c"),
-        F.round("confidence", 9).alias("cf"), F.round("lift", 6).alias("l"), F.round("support", 9).alias("s"))
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0
+    from footfall.operators.itemsets import frequent_itemsets, rules_from_itemsets
+    basket_rows = recommend.user_baskets(spark, medium_dir)
+    model = fit_fpgrowth(basket_rows, "url_sets", 0.02, 0.003)
+
+    def rounded(rules):
+        return {("|".join(r.antecedent), r.consequent[0], round(r.confidence, 9), round(r.lift, 6), round(r.support, 9))
+                for r in rules.collect()}
+
+    want = rounded(ml_rules(model))
+    assert want and rounded(rules_from_itemsets(frequent_itemsets(model), basket_rows.count(), 0.003)) == want

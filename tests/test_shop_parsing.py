@@ -58,3 +58,10 @@ def test_ratings_skip_non_integer_ids_and_count_redeliveries(spark):
     lines = [GOOD, GOOD, GOOD.replace("1007774", "10077x4"), GOOD.replace("310142", "31014999999999")]
     got = [(r.user, r.item, r.rating) for r in interaction_ratings(parse_messages(_messages(spark, lines))).collect()]
     assert got == [(1007774, 310142, 2.0)]
+
+
+def test_numbers_before_a_line_break_are_no_numbers(spark):
+    from footfall.functions.parse import epoch_key_time, parse_double, parse_int, parse_long
+    df = spark.createDataFrame([("46\n",), ("46\r",), ("421565168403\n",)], "t string")
+    row = df.select(parse_int("t"), parse_long("t"), parse_double("t"), epoch_key_time("t")).collect()
+    assert all(v is None for r in row for v in r)

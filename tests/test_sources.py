@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.sources.catalog import write_table
+from footfall.sources.catalog import append_table, write_table
 from footfall.sources.csv import read_gbk_visit_log
 from footfall.streaming.sinks import read_latest, write_batch_partition
 
@@ -41,6 +41,23 @@ def test_partitioned_table_replaces_only_its_own_partition(spark):
     assert {r["class"]: r["count"] for r in got} == {"k1": 2, "k2": 1}
 
 
+def test_labels_that_are_gone_leave_no_rows(spark):
+    a = spark.createDataFrame([("1", "x", "k1")], "phone_no string, label string, class string")
+    b = spark.createDataFrame([("3", "z", "k2")], "phone_no string, label string, class string")
+    for kinds in ((a, b), (a.limit(0), b)):
+        for k, df in enumerate(kinds):
+            write_table(df, "tmp_profile", partition_by=["class"], keep_partitions=k > 0)
+    assert [r["class"] for r in spark.read.table("tmp_profile").collect()] == ["k2"]
+
+
+def test_appended_rows_add_up(spark):
+    rows = spark.createDataFrame([(k,) for k in range(20)], "k long").repartition(4)
+    append_table(rows, "tmp_appended", files=1)
+    append_table(rows, "tmp_appended", files=1)
+    table = spark.read.table("tmp_appended")
+    assert table.count() == 40 and len(table.inputFiles()) == 2
+
+
 def test_replayed_micro_batch_replaces_its_rows(spark, tmp_path):
     path = os.path.join(tmp_path, "sink")
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
