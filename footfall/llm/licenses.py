@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import math
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,18 +45,39 @@ def word_pairs(text: Column) -> Column:
     return F.transform(F.array(words), pair)[0]
 
 
+def telling_words(pairs: list[str], least: float) -> set[str]:
+    """Words of which a passage has at least one if its Dice coefficient with ``pairs`` is at least ``least``.
+
+    Such a passage holds least / (2 - least) of the pairs, so words that take part in all the others will do. Long
+    words come first, as they are rarer.
+    """
+    spare = len(pairs) - math.ceil(least / (2 - least) * len(pairs) - 1e-9)
+    chosen, covered = set(), set()
+    for word in sorted({w for pair in pairs for w in pair.split(" ")}, key=lambda w: (-len(w), w)):
+        if len(covered) > spare:
+            break
+        chosen.add(word)
+        covered |= {pair for pair in pairs if word in pair.split(" ")}
+    return chosen
+
+
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """Licence notices in ``docs``: ``doc_id``, ``line`` (from 0), ``license``, ``dice`` and ``notice``.
 
     Compared are each line, and each block of lines up to a blank one, which counts from its first line. A passage
     matches the template with the largest Dice coefficient of at least ``least``; ties go to the first template.
     With a and b word pairs, the coefficient is at most 2 min(a, b) / (a + b), so only templates of a size within
-    that bound are compared. Null and empty texts have no notices; repeated rows are each searched.
+    that bound are compared, and only passages with one of their telling words. Null and empty texts have no notices; repeated rows are each searched.
     """
     made = docs.sparkSession.createDataFrame([(k, *t) for k, t in enumerate(templates)], "rank int, license string, text string")
     known = [(r.rank, r.license, r.pairs) for r in made.select("rank", "license", word_pairs(F.col("text")).alias("pairs")).collect()]
     sizes = [len(pairs) for *_, pairs in known]
     low, high = least / (2 - least) * min(sizes), (2 - least) / least * max(sizes)
+    words = sorted(set().union(*(telling_words(pairs, least) for *_, pairs in known)))
+
+    def may_match(text: str) -> Column:
+        plain = F.lower(text)
+        return functools.reduce(operator.or_, (plain.contains(word) for word in words))
 
     blocks = F.split("text", r"\n(?=[ \t\r]*\n)")
     starts = F.aggregate(F.transform(blocks, lambda b: F.size(F.split(b, "\n"))), F.array(F.lit(0)),
@@ -61,8 +86,9 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                        lambda x: F.trim(x["notice"]).contains("\n"))
     single = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("notice")))
     many = F.when(F.col("text").rlike(r"\n[ \t\r]*\n"), several).otherwise(F.slice(several, 1, 1))
-    passages = (docs.select("doc_id", F.explode(F.concat(single, many)).alias("passage")).select("doc_id", "passage.*")
-                .filter(F.length("notice") - F.length(F.replace("notice", F.lit(" "), F.lit(""))) >= int(low)))
+    passages = (docs.filter(may_match("text")).select("doc_id", F.explode(F.concat(single, many)).alias("passage")).select("doc_id", "passage.*")
+                .filter(F.length("notice") - F.length(F.replace("notice", F.lit(" "), F.lit(""))) >= int(low))
+                .filter(may_match("notice")))
     sized = passages.withColumn("pairs", word_pairs(F.col("notice"))).filter(F.size("pairs").between(low, high))
 
     def dice(rank: int, name: str, pairs: list[str]) -> Column:
