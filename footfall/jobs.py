@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from footfall.plans import classify, fraud, labels, recommend, shop, subscribers, weblog
+from footfall.plans import (
+    classify, compare, fraud, labels, recommend, shop, subscriber_trends, subscribers, visits, weblog)
 from footfall.streaming import shop_stream
 
 JOBS = {
@@ -27,9 +28,13 @@ JOBS = {
     "user_histories": weblog.weblog_user_histories,
     "weblog_canonicalize_job": weblog.weblog_canonicalize_job,
     "weblog_daily_traffic": weblog.weblog_daily_traffic,
+    "weblog_category_slice": weblog.weblog_category_slice,
+    "weblog_session_job": visits.weblog_session_job,
+    "gbk_visit_log_export": weblog.exported_visits,
     # recommenders
     "item_cosine_similarity": recommend.item_cosine_similarity,
     "nearest_item": recommend.nearest_item,
+    "user_item_incidence": recommend.user_item_incidence,
     "weblog_item_cf_job": recommend.weblog_item_cf_job,
     "dense_id_dictionary": recommend.dense_id_dictionary,
     "encode_interactions": recommend.encode_interactions,
@@ -38,6 +43,8 @@ JOBS = {
     "visit_ratings": recommend.visit_ratings,
     "weblog_als_job": recommend.weblog_als_job,
     "als_rmse": recommend.als_rmse,
+    "decode_recommendations": recommend.all_user_recommendations,
+    "recommender_comparison_job": compare.recommender_comparison_job,
     "als_grid_search": recommend.als_grid_search,
     "user_baskets": recommend.user_baskets,
     "frequent_itemsets": recommend.frequent_url_sets,
@@ -60,6 +67,8 @@ JOBS = {
     "active_tv_subscribers": subscribers.active_tv_subscribers_job,
     "average_monthly_bill": subscribers.average_monthly_bill_job,
     "daily_viewing_hours": subscribers.daily_viewing_hours_job,
+    "subscriber_churn_job": subscriber_trends.subscriber_churn_job,
+    "channel_audience_job": subscriber_trends.channel_audience_job,
     "label_consume_content": labels.label_consume_content,
     "label_tv_spend": labels.label_tv_spend,
     "label_broadband_spend": labels.label_broadband_spend,
@@ -82,6 +91,7 @@ JOBS = {
     "ad_subnet16_hits": fraud.ad_subnet16_hits,
     "ad_subnet24_hits": fraud.ad_subnet24_hits,
     "ad_feature_table": fraud.ad_feature_table,
+    "ad_feature_append_job": fraud.ad_feature_append_job,
     "minmax_scale_features": classify.minmax_scale_features,
     "index_labels": classify.index_labels,
     "index_categorical_features": classify.index_categorical_features,
@@ -93,6 +103,7 @@ JOBS = {
     # shop events and streams
     "shop_parse_events": shop.shop_parse_events,
     "shop_ratings": shop.shop_ratings,
+    "shop_conversion_funnel": shop.shop_conversion_funnel,
     "shop_als_train_job": shop.shop_als_train_job,
     "shop_als_check_job": shop.shop_als_check_job,
     "shop_stream_ingest": shop_stream.shop_stream_ingest,

@@ -8,11 +8,14 @@ is a proven-small broadcast. A hot key with ``n`` rows is spread over
 ``ceil(n / (total / P))`` salt values by a hash of the whole row, so each
 salted piece is about one average partition, and the other side's rows for
 that key are repeated once per salt value. Cold keys join exactly as before.
+Rows with a NULL key match nothing and are spread over all partitions.
 Adaptive skew-join splitting remains on as a second line of defence.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -55,8 +58,10 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     counts = key_rows(big, keys) if counts is None else counts
     plan = F.broadcast(salt_plan(counts, keys, partitions))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    unmatched = functools.reduce(operator.or_, (F.col(k).isNull() for k in keys))
     salted_big = (big.join(plan, keys, "left")
                   .withColumn("_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(row_hash, F.col("_buckets")))
+                              .when(unmatched, F.pmod(row_hash, F.lit(partitions).cast("long")))
                               .otherwise(F.lit(0).cast("long")))
                   .drop("_buckets"))
     spread = F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1)) \

@@ -11,6 +11,8 @@ groups over several tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ from footfall.functions.parse import parse_double, parse_long
 from footfall.functions.url import ip_prefix
 from footfall.operators.relational import scalar
 from footfall.operators.skew import ROWS, salted_join
-from footfall.session import ensure_checkpoint_dir
-from footfall.sources.catalog import write_table
+from footfall.session import ensure_checkpoint_dir, job_dir
+from footfall.sources.catalog import append_table, write_table
 from footfall.sources.tables import read_table
 
 UNUSED_DEVICE_COLUMNS = ("mac", "creativeid", "mobile_os", "mobile_type", "app_key_md5", "app_name_md5", "os_type")
 SLICE_SECONDS = 5 * 3600
+FEATURES = ("N1", "N2", "N3", "N4")
 
 
 def drop_unused_columns(ads: DataFrame) -> DataFrame:
@@ -57,8 +60,8 @@ def _sliced(spark: SparkSession, source_dir: str) -> DataFrame:
             .withColumn("ip_triple", ip_prefix("ip", 3)))
 
 
-def traffic_features(sliced: DataFrame) -> DataFrame:
-    """Rows with non-NULL IP and slice, plus N1 (NULL without a cookie), N2, N3 and N4.
+def traffic_features(sliced: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+    """Rows with non-NULL IP and slice, plus those of N1 (NULL without a cookie), N2, N3 and N4 that are asked for.
 
     Each count is joined back with the rows of hot groups (more rows than an
     average shuffle partition) spread over several tasks. A group's row count
@@ -78,33 +81,32 @@ def traffic_features(sliced: DataFrame) -> DataFrame:
         return salted_join(rows, counts.select(*keys, value), keys, "left",
                            counts=counts.select(*keys, F.col(size).alias(ROWS)))
 
-    out = attach(located, n1, ["slice", "cookie", "ip"], "N1", "N1")
-    out = attach(out, per_ip, ["slice", "ip"], "_n", "N2")
-    out = attach(out, n3, ["slice", "ip_dual"], "N3", "N3")
-    out = attach(out, n4, ["slice", "ip_triple"], "N4", "N4")
-    return out.select(
-        "rank", "cookie", "label",
-        *[F.col(c).cast("long").alias(c) for c in ("N1", "N2", "N3", "N4")])
+    counts = {"N1": (n1, ["slice", "cookie", "ip"], "N1"), "N2": (per_ip, ["slice", "ip"], "_n"),
+              "N3": (n3, ["slice", "ip_dual"], "N3"), "N4": (n4, ["slice", "ip_triple"], "N4")}
+    out = located
+    for name in names:
+        out = attach(out, *counts[name], name)
+    return out.select("rank", "slice", "cookie", "label", *[F.col(c).cast("long").alias(c) for c in names])
 
 
 def ad_cookie_ip_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """N1: requests in the same slice with the same cookie and IP."""
-    return traffic_features(_sliced(spark, source_dir)).filter(F.col("cookie").isNotNull()).select("rank", "N1")
+    return traffic_features(_sliced(spark, source_dir), ["N1"]).filter(F.col("cookie").isNotNull()).select("rank", "N1")
 
 
 def ad_cookies_per_ip(spark: SparkSession, source_dir: str) -> DataFrame:
     """N2: distinct cookies on the same IP in the same slice."""
-    return traffic_features(_sliced(spark, source_dir)).select("rank", "N2")
+    return traffic_features(_sliced(spark, source_dir), ["N2"]).select("rank", "N2")
 
 
 def ad_subnet16_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """N3: requests in the same slice from the same first two IP octets."""
-    return traffic_features(_sliced(spark, source_dir)).select("rank", "N3")
+    return traffic_features(_sliced(spark, source_dir), ["N3"]).select("rank", "N3")
 
 
 def ad_subnet24_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """N4: requests in the same slice from the same first three IP octets."""
-    return traffic_features(_sliced(spark, source_dir)).select("rank", "N4")
+    return traffic_features(_sliced(spark, source_dir), ["N4"]).select("rank", "N4")
 
 
 def feature_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,6 +122,32 @@ def ad_feature_table(spark: SparkSession, source_dir: str, table: str = "ad_feat
     return spark.read.table(table)
 
 
+def load_by_slice(features: DataFrame, table: str, files: int = 3) -> list[tuple[int, int, int]]:
+    """Fill ``table`` anew, one append per time slice in ascending order, each of at most ``files`` files.
+
+    Returns slice, rows added and rows in the table after each load. There is one load per five hours of traffic.
+    """
+    spark = features.sparkSession
+    write_table(features.drop("slice").limit(0), table)
+    loads, before = [], 0
+    for (part,) in sorted(features.select("slice").distinct().collect()):
+        append_table(features.filter(F.col("slice") == part).drop("slice"), table, files)
+        after = spark.read.table(table).count()
+        loads.append((part, after - before, after))
+        before = after
+    return loads
+
+
+def ad_feature_append_job(spark: SparkSession, source_dir: str, table: str = "ad_features_by_load") -> DataFrame:
+    """Load the traffic features into their table slice by slice and account for every load."""
+    path = f"{job_dir(spark, 'ad_feature_append', source_dir)}/features"
+    features = traffic_features(_sliced(spark, source_dir)).filter(F.col("cookie").isNotNull())
+    (features.select("slice", "rank", *FEATURES).repartitionByRange("slice", "rank")
+     .write.mode("overwrite").partitionBy("slice").parquet(path))
+    stored = spark.read.schema("rank long, N1 long, N2 long, N3 long, N4 long, slice long").parquet(path)
+    return spark.createDataFrame(load_by_slice(stored, table), "slice long, n_rows long, total_rows long")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 AD_TIME_SLICES_SQL = """
@@ -138,6 +166,11 @@ FROM ad_traffic a JOIN ({AD_TIME_SLICES_SQL}) s USING (rank)
 WHERE a.ip IS NOT NULL AND s.slice IS NOT NULL
 """
 
+AD_FEATURE_APPEND_SQL = f"""
+SELECT slice, count(*) AS n_rows, sum(count(*)) OVER (ORDER BY slice) AS total_rows
+FROM ({SLICED_SQL}) WHERE cookie IS NOT NULL GROUP BY slice
+"""
+
 FEATURES_SQL = f"""
 WITH s AS ({SLICED_SQL})
 SELECT rank, cookie, label,

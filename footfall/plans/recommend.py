@@ -84,6 +84,12 @@ def nearest_item(spark: SparkSession, source_dir: str) -> DataFrame:
     return nominate(item_similarity(train), test)
 
 
+def user_item_incidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the (visitor, URL) pairs of the training visitors, from which the item similarities are learned."""
+    train, _ = split_visitors(weblog.topic_pairs(_log(spark, source_dir)))
+    return save_dataset(train.select("realip", "fullurl"), f"{job_dir(spark, 'user_item_incidence', source_dir)}/pairs")
+
+
 def hit_rate(nominated: DataFrame, test_pairs: DataFrame) -> DataFrame:
     """Hits (nomination among the visitor's own test URLs), rows, scored rows, accuracy and precision."""
     seen = test_pairs.select("realip", F.col("fullurl").alias("nomination_url"), F.lit(True).alias("_hit"))
@@ -125,12 +131,12 @@ def dense_id_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
 def encode(rows: DataFrame, users: DataFrame, items: DataFrame, user_rows: DataFrame | None = None) -> DataFrame:
     """Views with their ids: an unknown or NULL user drops the row, a NULL URL keeps a NULL item id.
 
-    The views of hot users (a crawler) are spread over several tasks when
-    joined to the user dictionary.
+    The views of hot users (a crawler) and of hot pages are spread over
+    several tasks when joined to the dictionaries.
     """
     views = rows.filter(F.col("userid").isNotNull()).select("userid", "fullurl", "timestamps")
-    return (salted_join(views, users, ["userid"], "inner", counts=user_rows)
-            .join(items, "fullurl", "left")
+    return (salted_join(salted_join(views, users, ["userid"], "inner", counts=user_rows), items, ["fullurl"], "left",
+                        counts=key_rows(views, ["fullurl"]))
             .select("userid", "fullurl", "timestamps", "uid", "pid"))
 
 
@@ -204,6 +210,11 @@ def _als(rank: int, iterations: int, reg: float, implicit: bool = False) -> ALS:
                ratingCol="rating", coldStartStrategy="drop", seed=SPLIT_SEED)
 
 
+def rating_model(ratings: DataFrame) -> ALSModel:
+    """The web-log rating model: rank 10, 5 iterations, regularisation 0.01, explicit ratings."""
+    return _als(10, 5, 0.01).fit(ratings)
+
+
 def split_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """80/20 split of rating rows on a seeded hash of (user, item); NULL items cannot be modelled."""
     known = ratings.filter(F.col("pid").isNotNull())
@@ -224,19 +235,33 @@ def weblog_als_job(spark: SparkSession, source_dir: str, table: str = "weblog_re
     train, test = split_ratings(ratings)
     train = save_dataset(train, f"{out}/train_ratings")
     save_dataset(test, f"{out}/test_ratings")
-    model = _als(10, 5, 0.01).fit(train)
+    model = rating_model(train)
     save_model(model, f"{out}/model")
     write_table(decode_recommendations(model.recommendForAllUsers(10), users, items), table)
     return spark.read.table(table)
 
 
 def decode_recommendations(recs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Flatten ``uid, recommendations[(pid, rating)]`` into rows and map the ids back to user and URL text."""
-    return (recs.select("uid", F.inline("recommendations"))
-            .join(users, "uid", "left").join(items, "pid", "left")
+    """Flatten ``uid, recommendations[(pid, rating)]`` into rows and map the ids back to user and URL text.
+
+    A page recommended to very many users is spread over several tasks.
+    """
+    ensure_checkpoint_dir(recs.sparkSession)
+    flat = recs.select("uid", F.inline("recommendations")).checkpoint()
+    return (salted_join(flat, items, ["pid"], "left").join(users, "uid", "left")
             .select("userid", "fullurl", F.col("rating").cast("float").alias("rating")))
 
 
+def all_user_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten pages for every user by a rating model fitted on all ratings, with user ids and URLs."""
+    encoded, users, items = encoded_views(spark, source_dir)
+    ratings = ratings_from_visits(returning_visits(encoded)).filter("pid IS NOT NULL")
+    ratings = save_dataset(ratings, f"{job_dir(spark, 'all_user_recommendations', source_dir)}/ratings")
+    if ratings.isEmpty():
+        return spark.createDataFrame([], "userid string, fullurl string, rating float")
+    return decode_recommendations(rating_model(ratings).recommendForAllUsers(10), users, items)
+
+
 def _saved_weblog_model(spark: SparkSession, source_dir: str) -> tuple[ALSModel, DataFrame]:
     out = job_dir(spark, "weblog_als", source_dir)
     if not path_exists(spark, f"{out}/model/metadata"):
@@ -336,6 +361,8 @@ SELECT item, other, common / sqrt(da.n * db.n) AS similarity
 FROM c JOIN d da ON da.fullurl = item JOIN d db ON db.fullurl = other
 """
 
+USER_ITEM_INCIDENCE_SQL = f"SELECT realip, fullurl FROM ({_PAIRS}) WHERE NOT ({_TEST_VISITOR})"
+
 _NOMINATIONS = f"""
 WITH p AS ({_PAIRS}),
 tr AS (SELECT realip, fullurl FROM p WHERE NOT ({_TEST_VISITOR})),

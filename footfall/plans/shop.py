@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.parse import epoch_key_time, parse_double, parse_int
 from footfall.operators.relational import hash_split
-from footfall.session import job_dir
+from footfall.operators.skew import salted_join
+from footfall.session import ensure_checkpoint_dir, job_dir
 from footfall.sources.files import load_dataset, path_exists, save_dataset, save_model
-from footfall.sources.tables import read_table
+from footfall.sources.tables import SCHEMAS
 
 FIELDS = ("row_key", "name", "age", "sex", "goods_no", "price", "store_id", "action", "tel", "email", "buy_date")
 PURCHASE = "buy"
@@ -48,8 +49,14 @@ def quarantined(messages: DataFrame) -> DataFrame:
     return messages.filter(~is_well_formed()).select("seq", "line")
 
 
+def message_files(source_dir: str) -> str:
+    """Pattern of all message files of a folder: the landed table and any later spool files."""
+    return f"{source_dir.rstrip('/')}/shop_log*.parquet"
+
+
 def shop_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "shop_log")
+    """All messages of a folder, from the same files that the streaming jobs read."""
+    return spark.read.schema(SCHEMAS["shop_log"]).parquet(message_files(source_dir))
 
 
 def shop_parse_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,6 +78,32 @@ def shop_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return interaction_ratings(parse_messages(shop_messages(spark, source_dir)))
 
 
+# ---------------------------------------------------------------- conversion
+
+def conversion_funnel(events: DataFrame) -> DataFrame:
+    """Per goods item, shoppers who viewed it, then put it into the cart, then bought it, with the rates between.
+
+    A step counts at or after the time of the step before. Order of arrival and repeated events don't matter.
+    """
+    ensure_checkpoint_dir(events.sparkSession)
+    key, at, action = ["goods_no", "tel"], F.col("event_time"), F.col("action")
+    timed = events.filter(at.isNotNull()).select(*key, "action", "event_time").distinct().checkpoint()
+    ends = timed.groupBy(*key).agg(F.min(F.when(action.contains("pv"), at)).alias("viewed"),
+                                   F.max(F.when(action.contains(PURCHASE), at)).alias("last_bought"))
+    carted = (salted_join(timed.filter(action.contains("cart")), ends, key, "inner").filter(at >= F.col("viewed"))
+              .groupBy(*key).agg(F.min(at).alias("carted")))
+    counts = ends.join(carted, key, "left").groupBy("goods_no").agg(
+        F.count("viewed").alias("n_viewed"), F.count("carted").alias("n_carted"),
+        F.count_if(F.col("last_bought") >= F.col("carted")).alias("n_bought"))
+    return counts.withColumns({"cart_rate": F.try_divide(F.col("n_carted").cast("double"), F.col("n_viewed")),
+                               "buy_rate": F.try_divide(F.col("n_bought").cast("double"), F.col("n_carted"))})
+
+
+def shop_conversion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From views to the cart to purchases, per goods item."""
+    return conversion_funnel(parse_messages(shop_messages(spark, source_dir)))
+
+
 # ---------------------------------------------------------------- rating model
 
 def model_dir(spark: SparkSession, source_dir: str) -> str:
@@ -176,3 +209,17 @@ FROM ({_TIMED}) GROUP BY window_start, buy_date
 """
 
 SHOP_STREAM_INGEST_SQL = "SELECT seq, arrived, line FROM shop_log"
+
+SHOP_CONVERSION_FUNNEL_SQL = f"""
+WITH e AS (SELECT goods_no, tel, action, event_time AS t FROM ({SHOP_PARSE_EVENTS_SQL}) WHERE event_time IS NOT NULL),
+v AS (SELECT goods_no, tel, min(t) AS v FROM e WHERE contains(action, 'pv') GROUP BY ALL),
+c AS (SELECT goods_no, tel, min(t) AS c FROM e JOIN v USING (goods_no, tel) WHERE contains(action, 'cart') AND t >= v
+      GROUP BY ALL),
+b AS (SELECT DISTINCT goods_no, tel, true AS b FROM e JOIN c USING (goods_no, tel) WHERE contains(action, 'buy') AND t >= c),
+n AS (SELECT goods_no, count(v) AS n_viewed, count(c) AS n_carted, count(b) AS n_bought
+      FROM (SELECT DISTINCT goods_no, tel FROM e) LEFT JOIN v USING (goods_no, tel) LEFT JOIN c USING (goods_no, tel)
+      LEFT JOIN b USING (goods_no, tel) GROUP BY goods_no)
+SELECT *, CASE WHEN n_viewed > 0 THEN n_carted / n_viewed END AS cart_rate,
+       CASE WHEN n_carted > 0 THEN n_bought / n_carted END AS buy_rate
+FROM n
+"""

@@ -19,6 +19,7 @@ from footfall.operators.relational import (
     duplicate_counts, scalar, semi_join_null_safe, share_histogram, top_k, top_k_per_group)
 from footfall.session import job_dir
 from footfall.sources.catalog import register_view, write_table
+from footfall.sources.csv import visit_log_from_exports
 from footfall.sources.files import save_dataset
 from footfall.sources.tables import read_table
 
@@ -493,3 +494,18 @@ def consultation_rows(log: DataFrame, page_type: str = "101003") -> DataFrame:
     return canonicalize(log).filter(F.col("fullurlid") == page_type)
 
 
+def weblog_category_slice(spark: SparkSession, source_dir: str, page_type: str = "101003",
+                          table: str = "weblog_category") -> DataFrame:
+    """Store the canonical log rows of one page category, replacing the table's earlier contents."""
+    write_table(consultation_rows(_log(spark, source_dir), page_type), table)
+    return spark.read.table(table)
+
+
+CATEGORY_SLICE_SQL = f"SELECT * FROM ({CANONICALIZE_SQL}) WHERE fullurlid = '101003'"
+
+
+def exported_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page views from the raw CSV exports of an older log, in the form of the visit log."""
+    return visit_log_from_exports(read_table(spark, source_dir, "visit_export"))
+
+

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 STORAGE_CONF = "footfall.storage.dir"
 # Part of every job folder name: bump it when a job's stored layout changes, so old output is not resumed.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "footfall",
@@ -35,12 +35,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return builder.getOrCreate()
 
 
+def is_machine_local(path: str) -> bool:
+    return path.startswith(("file:", "/"))
+
+
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for models, stream checkpoints and intermediate datasets.
 
     Taken from ``footfall.storage.dir`` when set, else from the cluster's
     ``spark.checkpoint.dir``, else from the SQL warehouse folder. All three are
-    meant to be shared storage that every executor and the driver can reach.
+    meant to be shared storage that every executor and the driver can reach,
+    so on a cluster a warehouse left on the machine's own disk is an error.
     """
     conf = spark.conf
     for key in (STORAGE_CONF, "spark.checkpoint.dir"):
@@ -48,6 +53,8 @@ def storage_root(spark: SparkSession) -> str:
         if value:
             return value.rstrip("/")
     warehouse = conf.get("spark.sql.warehouse.dir", None) or os.path.abspath("spark-warehouse")
+    if is_machine_local(warehouse) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {STORAGE_CONF} to a folder that all machines share; {warehouse} is on one machine")
     return warehouse.rstrip("/") + "/_footfall"
 
 

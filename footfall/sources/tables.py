@@ -21,6 +21,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "visit_log": _schema(
         ("realip", S), ("realareacode", S), ("useragent", S), ("userid", S), ("timestamps", TS),
         ("fullurl", S), ("fullurlid", S), ("hostname", S), ("pagetitle", S), ("fullreferrer", S)),
+    "visit_export": _schema(("export_no", L), ("file_name", S), ("content", T.BinaryType())),
     "shop_log": _schema(("seq", L), ("arrived", TS), ("line", S)),
     "ad_traffic": _schema(
         ("rank", L), ("dt", I), ("cookie", S), ("ip", S), ("idfa", S), ("imei", S), ("android", S),

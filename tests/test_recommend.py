@@ -1,6 +1,6 @@
 import pytest
 
-from footfall.plans import recommend as r
+from footfall.plans import compare, recommend as r
 from tests.oracle import assert_same
 
 CASES = [
@@ -13,6 +13,7 @@ CASES = [
     (r.returning_user_visits, r.RETURNING_USER_VISITS_SQL),
     (r.visit_ratings, r.VISIT_RATINGS_SQL),
     (r.user_baskets, r.USER_BASKETS_SQL),
+    (r.user_item_incidence, r.USER_ITEM_INCIDENCE_SQL),
 ]
 
 
@@ -21,3 +22,19 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql):
     source_dir = request.getfixturevalue(which)
     assert_same(query(spark, source_dir), source_dir, sql) >= 0
+
+
+@pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
+def test_hit_rates_of_the_methods(spark, request, which):
+    source_dir = request.getfixturevalue(which)
+    got = compare.recommender_comparison_job(spark, source_dir).persist()
+    assert_same(got.filter("method <> 'factors'"), source_dir, compare.EXACT_COMPARISON_SQL)
+    factors = got.filter("method = 'factors'").first()
+    assert 0 <= factors.hits <= factors.n_users
+
+
+def test_every_rated_user_gets_ten_pages(spark, medium_dir):
+    rows = r.all_user_recommendations(spark, medium_dir).collect()
+    ratings = r.visit_ratings(spark, medium_dir).filter("pid IS NOT NULL")
+    assert len(rows) == 10 * ratings.select("uid").distinct().count() == len({(x.userid, x.fullurl) for x in rows})
+    assert all(x.userid and x.fullurl and x.rating == x.rating for x in rows)

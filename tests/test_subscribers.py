@@ -1,7 +1,7 @@
 import pytest
 
 from footfall.plans import labels as lab
-from footfall.plans import subscribers as s
+from footfall.plans import subscriber_trends as trends, subscribers as s
 from tests.oracle import assert_same
 
 CASES = [
@@ -33,6 +33,8 @@ CASES = [
     (lab.retained_subscribers_job, lab.RETAINED_SUBSCRIBERS_SQL),
     (lab.retention_target_job, lab.RETENTION_TARGET_SQL),
     (lab.retention_dataset, lab.RETENTION_DATASET_SQL),
+    (trends.subscriber_churn_job, trends.SUBSCRIBER_CHURN_SQL),
+    (trends.channel_audience_job, trends.CHANNEL_AUDIENCE_SQL),
 ]
 
 

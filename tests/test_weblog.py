@@ -1,6 +1,6 @@
 import pytest
 
-from footfall.plans import weblog as w
+from footfall.plans import visits, weblog as w
 from tests.oracle import assert_same
 
 CASES = [
@@ -24,6 +24,8 @@ CASES = [
     (w.weblog_user_histories, w.USER_HISTORIES_SQL),
     (w.weblog_canonicalize_job, w.CANONICALIZE_SQL),
     (w.weblog_daily_traffic, w.WEBLOG_DAILY_TRAFFIC_SQL),
+    (w.weblog_category_slice, w.CATEGORY_SLICE_SQL),
+    (visits.weblog_session_job, visits.SESSIONS_SQL),
 ]
 
 
