@@ -23,8 +23,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents less the lines that other ones keep, with their lengths brought up to date."""
-    return drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents less the lines that other ones keep, with their lengths brought up to date.
+
+    Documents of which other ones keep every line go as a whole.
+    """
+    filled = F.coalesce(F.trim("text") != "", F.lit(False))
+    left = drop_recurring_lines(docs.withColumn("_filled", filled)).filter(~F.col("_filled") | filled)
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 DEPTH = 3
 #: Lines with fewer words have no variable fields but words with digits.
 LEAST_WORDS = 8
-#: A document that would keep less of its text than this is a copy of others, not one with recurring lines.
-LEAST_KEPT = 0.2
+#: Share of the characters of two texts that must be in common lines if one is a near copy of the other.
+NEAR_COPY = 0.8
 
 
 def template_keys(line: Column) -> Column:
@@ -41,21 +41,39 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Drop lines of ``text`` whose template occurs in other texts, from all of them but one.
 
     The text with the smallest hash keeps its lines, so no line is lost altogether; equal texts lose the same
-    lines, and repetitions within a text stay. A text that would keep less than a fifth of its characters is a
-    copy of another one as a whole; it is left as it is, for a step that compares documents. All rows and columns
-    are returned. Blank lines are no templates, and null and empty texts stay as they are.
+    lines, and repetitions within a text stay. Lines go however little is left; if that is nothing, those that differ
+    in wording from the line kept elsewhere stay. Only copies are left as they are, for a step that compares documents:
+    a text that has four fifths of its characters in common with one text that keeps them, and a repeated text of which
+    nothing would be left. All rows and columns are returned; a text can become empty. Blank lines are no templates,
+    and null and empty texts stay as they are.
     """
-    leaves = (docs.select(F.xxhash64("text").alias("_print"), "text").filter("text IS NOT NULL")
-              .select("_print", F.posexplode(F.split("text", "\n")).alias("_line", "text"))
-              .select("_print", "_line", F.explode(template_keys(F.col("text"))).alias("_leaf")))
-    recurring = (leaves.groupBy("_leaf").agg(F.min("_print").alias("_first"), F.max("_print").alias("_last"))
+    texts = docs.select(F.xxhash64("text").alias("_print"), "text").filter("text IS NOT NULL")
+    leaves = (texts.select("_print", F.length("text").alias("_size"), F.posexplode(F.split("text", "\n")).alias("_line", "text"))
+              .select("_print", "_size", "_line", F.xxhash64("text").alias("_words"), F.explode(template_keys(F.col("text"))).alias("_leaf")))
+    recurring = (leaves.groupBy("_leaf").agg(F.min("_print").alias("_first"), F.max("_print").alias("_last"),
+                                             F.min_by("_size", "_print").alias("_other"),
+                                             F.min_by("_words", "_print").alias("_kept"))
                  .filter("_first < _last").drop("_last"))
-    later = (leaves.join(recurring, "_leaf").filter("_print > _first")
-             .groupBy("_print").agg(F.collect_set("_line").alias("_drop")))
+    repeated = texts.groupBy("_print").agg((F.count("*") > 1).alias("_again")).filter("_again")
+    later = (leaves.drop("_size").join(recurring, "_leaf").filter("_print > _first")
+             .groupBy("_print", "_first").agg(F.min("_other").alias("other"), F.collect_set("_line").alias("lines"),
+                                               F.collect_set(F.when(F.col("_words") == F.col("_kept"), F.col("_line"))).alias("same"))
+             .groupBy("_print").agg(F.collect_list(F.struct("other", "lines", "same")).alias("_with"))
+             .join(repeated, "_print", "left").withColumn("_drop", F.array_distinct(F.flatten("_with.lines"))))
     gone = F.map_from_arrays("_drop", F.transform("_drop", lambda x: F.lit(True)))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.map_contains_key(gone, i)), "\n")
-    short = F.when(F.col("_drop").isNotNull(), kept)
-    text = F.when(F.length(short) >= LEAST_KEPT * F.length("text"), short).otherwise(F.col("text"))
+    short = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.map_contains_key(gone, i)), "\n")
+    reworded = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(F.flatten("_with.same"), i)), "\n")
+
+    def near_copy(lengths: Column) -> Column:
+        def near(x: Column) -> Column:
+            common = F.aggregate(x["lines"], F.lit(0), lambda n, line: n + F.get(lengths, line) + 1)
+            return common >= NEAR_COPY * (F.length("text") + x["other"] + 2 - common)
+        return F.exists("_with", near)
+
+    # a one-element array, so the lengths are made once a text
+    copy = F.exists(F.array(F.transform(F.split("text", "\n"), F.length)), near_copy)
+    text = (F.when(F.col("_drop").isNull() | copy, F.col("text"))
+            .when(F.trim(short) != "", short).when(F.col("_again"), F.col("text")).otherwise(reworded))
     return (docs.withColumn("_print", F.xxhash64("text")).join(later, "_print", "left")
             .withColumn("text", text).select(*(F.col(f"`{c}`") for c in docs.columns)))
 

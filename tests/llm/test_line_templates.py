@@ -44,6 +44,21 @@ def test_odd_rows(spark):
     assert drop_recurring_lines(df.limit(0)).collect() == []
 
 
+def test_passages_go_from_texts_with_little_else(spark):
+    long = " ".join(f"{word}{end}" for word in ("stone", "river", "cloud", "amber", "field", "night") for end in "abcdefghi")
+    passages = [long, f"{long} north", f"{long} south east", f"{long} west by far away"]
+    rows = [(k, f"{passages[0]}\n{own(k)}") for k in range(8)]
+    rows += [(10 + k, f"{passage}\n{own(8 + k)}") for k, passage in enumerate(passages[1:])]
+    rows += [(20, "\n".join(passages[1:]))]
+    copy = "\n".join(f"{own(k)} and ends" for k in range(11, 16))
+    rows += [(30, copy), (31, f"{copy}\nA last word")]
+    got = cleaned(spark.createDataFrame(rows, "doc_id long, text string"))
+    lines = [line for text in got.values() for line in text.split("\n")]
+    assert all(lines.count(passage) == 1 for passage in passages)
+    assert all(own(k) in got[k] for k in range(8))
+    assert copy in got[30] and copy in got[31]
+
+
 def test_long_passages_stay_in_one_document_only(spark, medium_dir):
     docs = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
     before = {r.doc_id: r.text for r in docs.collect()}
