@@ -1,38 +1,57 @@
 """Line deduplication by templates: lines that recur across documents up to variable fields.
 
 Every line is put into a tree of fixed depth: by its number of words, then by its leading words, then by one half of
-the words that follow. Words with a digit count as fields. Lines that meet in a leaf share a template, so a name, date
+the words that follow. Numbers count as fields if most words have none. Lines that meet in a leaf share a template, so a name, date
 or amount that changes from document to document doesn't hide that the line is the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Leading words that lines of one template have in common.
 DEPTH = 3
-#: Lines with fewer words have no variable fields but words with digits.
+#: Lines with fewer words have no variable fields but numbers.
 LEAST_WORDS = 8
+#: Words without digits that a line, or the part compared, needs for its numbers to be fields.
+LEAST_FIXED = 3
 #: Share of the characters of two texts that must be in common lines if one is a near copy of the other.
 NEAR_COPY = 0.8
 
 
 def template_keys(line: Column) -> Column:
-    """The leaves that a line belongs to, as an array of hashes; none for a blank line."""
-    fields = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", "0")).otherwise(line)
-    words = F.split(F.trim(F.regexp_replace(fields, r"\s+", " ")), " ")
-    return F.when(F.trim(line) != "", _leaves(words)).otherwise(F.array().cast("array<bigint>"))
+    """The leaves that a line belongs to, as an array of hashes; none for a blank line.
+
+    Digits are fields only beside enough words without any. Numbers, addresses and text without spaces are the
+    content of a line, so such lines have to be equal.
+    """
+    words = F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
+    leaves = F.when(line.rlike("[0-9]"), _leaves(words, _fields)).otherwise(_leaves(words, lambda own: own))
+    return F.when(F.trim(line) != "", leaves).otherwise(F.array().cast("array<bigint>"))
+
+
+def _fields(words: Column) -> Column:
+    """The words with ``0`` for each number in them; null if too few of them are fixed."""
+    fixed = F.size(F.filter(words, lambda word: word.rlike(r"^[^0-9]*\p{L}[^0-9]*$")))
+    return F.when((fixed >= LEAST_FIXED) & (2 * fixed > F.size(words)),
+                  F.transform(words, lambda word: F.regexp_replace(word, r"[0-9]+([.,][0-9]+)*", "0")))
+
 
+def _leaves(words: Column, fields: Callable[[Column], Column]) -> Column:
+    def leaf(kind: int, own: Column, part: Column) -> Column:
+        known = lambda x: F.when(x.isNull(), F.xxhash64(F.lit(3), own)).otherwise(F.xxhash64(F.lit(kind), F.size(own), x))
+        return F.transform(F.array(fields(part)), known)[0]
 
-def _leaves(words: Column) -> Column:
     def leaves(own: Column) -> Column:
         n = F.size(own)
         half = ((n - DEPTH) / 2).cast("int")
         lead = F.slice(own, 1, DEPTH)
-        return F.when(n < LEAST_WORDS, F.array(F.xxhash64(F.lit(0), own))).otherwise(F.array(
-            F.xxhash64(F.lit(1), n, lead, F.slice(own, DEPTH + 1, half)),
-            F.xxhash64(F.lit(2), n, lead, F.slice(own, DEPTH + 1 + half, n))))
+        return F.when(n < LEAST_WORDS, F.array(leaf(0, own, own))).otherwise(F.array(
+            leaf(1, own, F.slice(own, 1, DEPTH + half)),
+            leaf(2, own, F.concat(lead, F.slice(own, DEPTH + 1 + half, n)))))
 
     return F.transform(F.array(words), leaves)[0]
 

@@ -25,6 +25,13 @@ def test_variable_fields_dont_hide_a_line(spark):
     assert sum("On Monday" in text for text in got.values()) == sum("Page" in text for text in got.values()) == 1
 
 
+def test_lines_that_differ_in_their_numbers_stay(spark):
+    lines = ["公司在{}年卖出了苹果和梨", "https://example.org/item/{}", "{} 17 4.5 8", "| {} | 5 | 7 | 8 | 10 |", "Total {}",
+             "2020 5 7 8 10 12 14 {} 18", "version{}alpha"]
+    rows = [(k, "\n".join((own(k), *(line.format(k + 31) for line in lines), own(k + 5)))) for k in range(4)]
+    assert cleaned(spark.createDataFrame(rows, "doc_id long, text string")) == dict(rows)
+
+
 def test_odd_rows(spark):
     shared = "This very line is in many documents and says nothing new at all"
     rows = [(1, f"{shared}\n\n{own(1)}\n\n{shared}"), (2, None), (3, ""), (4, "\n\n"), (None, shared), (5, shared),
