@@ -2,7 +2,8 @@
 
 Texts are compared as templates: numbers, names and units of measurement become typed placeholders. Windows of
 template words are looked up in a hash table of the benchmark's windows. Where enough windows of an item are found,
-what stands in its placeholders is checked: equal values of the item must have become equal values.
+what stands in its placeholders is checked: equal values of the item must have become equal values. A long enough
+part of an item that stands unchanged in a text is a leak too.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from footfall.llm.hashing import Texts, mix, shingles, text_runs
 WIDTH = 5
 #: Share of an item's windows that a document must have, and of its placeholders that must be filled consistently.
 LEAST_WINDOWS, LEAST_SLOTS = 0.8, 0.8
+#: Words of an item in unbroken order that are a leak by themselves, whatever share of the item they are.
+VERBATIM = 13
 #: Characters of benchmark text that are looked up at a time; longer benchmarks take several passes.
 BLOCK_CHARS = 8_000_000
 UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometers "
@@ -97,13 +100,23 @@ class Benchmark:
         for own in np.split(np.arange(len(spots)), edges):
             k, at = item[own[0]], text[own[0]]
             found = len(np.unique(place[own])) / self.sizes[k]
-            if found >= LEAST_WINDOWS:
-                first = spots[own] - places[at] - place[own]
-                leak = self._slots(k, plain[slice(*texts.word_offsets[at : at + 2])], typed[slice(*texts.word_offsets[at : at + 2])],
-                                   Counter(first.tolist()).most_common(1)[0][0])
-                if leak["slots"] >= LEAST_SLOTS:
+            if found >= LEAST_WINDOWS or len(own) > VERBATIM - WIDTH:
+                words = slice(*texts.word_offsets[at : at + 2])
+                firsts = Counter((spots[own] - places[at] - place[own]).tolist()).most_common()
+                quoted = next((first for first, n in firsts if n > VERBATIM - WIDTH and self._quoted(k, plain[words], first)), None)
+                if found < LEAST_WINDOWS and quoted is None:
+                    continue
+                leak = self._slots(k, plain[words], typed[words], firsts[0][0] if quoted is None else quoted)
+                if quoted is not None or leak["slots"] >= LEAST_SLOTS:
                     yield texts.first + int(at), {"item_id": self.ids[k], "windows": float(found), **leak}
 
+    def _quoted(self, item: int, plain: np.ndarray, first: int) -> bool:
+        """Whether enough of the item's words follow each other unchanged where its words start at ``first``."""
+        own = self.plain[item]
+        low, high = max(0, -first), min(len(own), len(plain) - first)
+        other = np.flatnonzero(own[low:high] != plain[low + first : high + first])
+        return bool(np.diff(np.concatenate(([-1], other, [high - low]))).max() > VERBATIM)
+
     def _slots(self, item: int, plain: np.ndarray, typed: np.ndarray, first: int) -> dict:
         """How consistently the item's placeholders are filled where its words start at ``first``."""
         own = self.typed[item]
@@ -125,6 +138,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has ``item_id`` and ``text``. A leak is ``(item_id, windows, slots, changed)``: the shares of the
     item's windows found and of its placeholders filled consistently, and how many distinct values were changed.
+    Thirteen of an item's words in unbroken order are a leak whatever the shares.
     Items with fewer words than a window are only found as a whole text. Null, empty and blank texts and items have
     no leaks. The documents are read once for every eight million characters of benchmark, and never shuffled.
     """

@@ -27,6 +27,15 @@ def test_changed_questions_are_found(spark):
     assert mark_leaks(docs.limit(0), items).collect() == []
 
 
+def test_unbroken_parts_are_found(spark):
+    words = ITEM.split()
+    rows = [(1, f"Here it says {' '.join(words[4:17])} and no more."), (2, f"Here it says {' '.join(words[4:16])} or so."),
+            (3, " ".join((*words[:8], "quickly", *words[8:12])))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
+    assert {r.doc_id for r in drop_contaminated(docs, items).collect()} == {2, 3}
+
+
 def test_small_blocks_find_the_same(spark, small_dir, monkeypatch):
     def leaks():
         return sorted((r.doc_id, r.item_id) for r in benchmark_leaks(spark, small_dir).collect())
