@@ -34,10 +34,11 @@ _DIGIT, _NUMERIC, _EDGE, _STOP = (np.isin(np.arange(256), np.frombuffer(x, np.ui
     b"0123456789", b"0123456789.,:/%$+-", b".,;:!?()[]\"'", b".!?:|\n"))
 
 
-def template(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's hash without punctuation around it, and the same with placeholders for typed words.
+def template(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's hash without punctuation around it, and two readings with placeholders for typed words.
 
-    A word is a name if it starts with a capital within a sentence, and not everything is in capitals.
+    A word is a name if it starts with a capital, and not everything is in capitals. In the first reading, words that
+    begin a sentence are no names; in the second they are.
     """
     data, starts, ends = texts.data, texts.starts.copy(), texts.ends.copy()
     for _ in range(2):
@@ -45,15 +46,26 @@ def template(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         ends -= _EDGE[data[ends - 1]] & (ends - starts > 1)
     plain = texts.spans(starts, ends)
     if not len(plain):
-        return plain, plain
+        return plain, plain, plain
     count = lambda kind: (lambda sums: sums[ends] - sums[starts])(np.concatenate(([0], np.cumsum(kind[data]))))
     number = (count(_DIGIT) > 0) & (count(_NUMERIC) == ends - starts)
     upper = lambda at: (data[at] >= 65) & (data[at] <= 90) | (data[at] == 0xC3) & (
         data[np.minimum(at + 1, len(data) - 1)] >= 0x80) & (data[np.minimum(at + 1, len(data) - 1)] <= 0x9E)
     inside = np.concatenate(([False], (texts.owner[1:] == texts.owner[:-1]) & ~_STOP[data[texts.ends[:-1] - 1]]
                              & ~_STOP[data[texts.starts[1:] - 1]]))
-    name = inside & upper(starts) & (ends - starts > 1) & ~upper(ends - 1)
-    return plain, np.select([number, name, np.isin(plain, _unit_hashes())], [NUMBER, NAME, UNIT], plain)
+    name = upper(starts) & (ends - starts > 1) & ~upper(ends - 1)
+    unit = np.isin(plain, _unit_hashes())
+    return plain, *(np.select([number, names, unit], [NUMBER, NAME, UNIT], plain) for names in (inside & name, name))
+
+
+def readings(texts: Texts, words: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of the texts' words in every reading, the place of each, and where each text's places begin."""
+    first, *more = (shingles(texts, own, WIDTH) for own in words)
+    values, where, places = [first[0]], [np.arange(len(first[0]))], first[1]
+    for other, _ in more:
+        where.append(np.flatnonzero(other != first[0]))
+        values.append(other[where[-1]])
+    return np.concatenate(values), np.concatenate(where), places
 
 
 def _unit_hashes() -> np.ndarray:
@@ -64,32 +76,33 @@ class Benchmark:
     """Windows of all items, sorted by hash, with the item and place of each."""
 
     def __init__(self, ids: list, column: pa.Array):
-        self.ids, self.plain, self.typed = ids, [], []
-        windows = [np.zeros(0, np.uint64)]
+        self.ids, self.plain, self.typed, self.loose = ids, [], [], []
+        windows, items, spots, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for texts in text_runs(column):
-            plain, typed = template(texts)
-            values, places = shingles(texts, typed, WIDTH)
-            windows += np.split(values, places[1:-1])
-            self.plain += np.split(plain, texts.word_offsets[1:-1])
-            self.typed += np.split(typed, texts.word_offsets[1:-1])
-        sizes = [len(w) for w in windows[1:]]
-        self.sizes = np.array(sizes, np.int64)
-        values = np.concatenate(windows)
+            words = template(texts)
+            values, where, places = readings(texts, words[1:])
+            item = np.searchsorted(places, where, side="right") - 1
+            windows.append(values)
+            items.append(item + texts.first)
+            spots.append(where - places[item])
+            sizes.append(np.diff(places))
+            for kept, own in zip((self.plain, self.typed, self.loose), words, strict=True):
+                kept += np.split(own, texts.word_offsets[1:-1])
+        self.sizes, values = np.concatenate(sizes), np.concatenate(windows)
         order = np.argsort(values, kind="stable")
-        self.values, self.item = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-        self.place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)]).astype(np.int64)[order]
+        self.values, self.item, self.place = values[order], np.concatenate(items)[order], np.concatenate(spots)[order]
         self.hit = np.zeros(1 << 22, bool)
         self.hit[self.values >> np.uint64(42)] = True
 
     def leaks(self, texts: Texts) -> Iterator[tuple[int, dict]]:
         """``(text, leak)`` for every item found in one of the texts."""
-        plain, typed = template(texts)
-        values, places = shingles(texts, typed, WIDTH)
+        plain, typed, loose = template(texts)
+        values, where, places = readings(texts, (typed, loose))
         spots = np.flatnonzero(self.hit[values >> np.uint64(42)])
         low, high = (np.searchsorted(self.values, values[spots], side) for side in ("left", "right"))
         n = high - low
         known = np.arange(n.sum()) + np.repeat(low - np.concatenate(([0], np.cumsum(n)))[:-1], n)
-        spots = np.repeat(spots, n)
+        spots = np.repeat(where[spots], n)
         text = np.searchsorted(places, spots, side="right") - 1
         item, place = self.item[known], self.place[known]
         order = np.lexsort((place, item, text))
@@ -106,7 +119,7 @@ class Benchmark:
                 quoted = next((first for first, n in firsts if n > VERBATIM - WIDTH and self._quoted(k, plain[words], first)), None)
                 if found < LEAST_WINDOWS and quoted is None:
                     continue
-                leak = self._slots(k, plain[words], typed[words], firsts[0][0] if quoted is None else quoted)
+                leak = self._slots(k, plain[words], loose[words], firsts[0][0] if quoted is None else quoted)
                 if quoted is not None or leak["slots"] >= LEAST_SLOTS:
                     yield texts.first + int(at), {"item_id": self.ids[k], "windows": float(found), **leak}
 
@@ -117,11 +130,15 @@ class Benchmark:
         other = np.flatnonzero(own[low:high] != plain[low + first : high + first])
         return bool(np.diff(np.concatenate(([-1], other, [high - low]))).max() > VERBATIM)
 
-    def _slots(self, item: int, plain: np.ndarray, typed: np.ndarray, first: int) -> dict:
-        """How consistently the item's placeholders are filled where its words start at ``first``."""
-        own = self.typed[item]
-        where = np.arange(max(0, -first), min(len(own), len(typed) - first))
-        where = where[np.isin(own[where], (NUMBER, NAME, UNIT)) & (typed[where + first] == own[where])]
+    def _slots(self, item: int, plain: np.ndarray, loose: np.ndarray, first: int) -> dict:
+        """How consistently the item's placeholders are filled where its words start at ``first``.
+
+        A word that begins a sentence is one if it was changed or is a name elsewhere in the item.
+        """
+        own, words, typed = self.loose[item], self.plain[item], np.isin(self.typed[item], (NUMBER, NAME, UNIT))
+        where = np.arange(max(0, -first), min(len(own), len(loose) - first))
+        where = where[np.isin(own[where], (NUMBER, NAME, UNIT)) & (loose[where + first] == own[where])]
+        where = where[np.isin(words[where], words[typed]) | (words[where] != plain[where + first])]
         filled = defaultdict(Counter)
         for was, now in zip(self.plain[item][where].tolist(), plain[where + first].tolist(), strict=True):
             filled[was][now] += 1

@@ -27,6 +27,16 @@ def test_changed_questions_are_found(spark):
     assert mark_leaks(docs.limit(0), items).collect() == []
 
 
+def test_names_that_begin_sentences_can_change(spark):
+    item = "Anna has 5 apples. Anna buys 7 more. How many apples does Anna have?"
+    rows = [(1, item.replace("Anna", "Tom")), (2, f"The Who came. {item} Then they left."), (3, f"He said that {item.replace('Anna', 'Tom')}"),
+            (4, "Anna has 5 apples. Tom buys 7 more. How many apples does Eve have?")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = {r.doc_id: r.leaks[0].changed for r in mark_leaks(docs, items).collect() if r.leaks}
+    assert found == {1: 1, 2: 0, 3: 1}
+
+
 def test_unbroken_parts_are_found(spark):
     words = ITEM.split()
     rows = [(1, f"Here it says {' '.join(words[4:17])} and no more."), (2, f"Here it says {' '.join(words[4:16])} or so."),
