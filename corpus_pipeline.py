@@ -17,9 +17,12 @@ from footfall.session import storage_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that are likelier clean than toxic. A fifth of the labels isn't learned from, to test the result."""
+    """Documents that are likelier clean than toxic, or that no labelled example says anything about.
+
+    A fifth of the labels isn't learned from, to test the result.
+    """
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").filter(~in_fold("doc_id", 5, 0))
-    return score_texts(docs, build_index(docs, labels)).filter("score < 0.5").select(docs.columns)
+    return score_texts(docs, build_index(docs, labels)).filter("score < 0.5 OR size(evidence) = 0").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

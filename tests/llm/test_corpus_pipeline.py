@@ -21,6 +21,16 @@ def test_stages_take_effect(spark, medium_dir):
     assert len(kept) > 0.6 * len(copies)
 
 
+def test_texts_without_evidence_stay(spark, tmp_path):
+    # made-up texts: "grumble" stands for an insult
+    rows = [(k, f"grumble {k}" if k % 3 else f"friendly {k}") for k in range(300)] + [(1000, "nothing known here"), (1001, "grumble")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(300)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert kept == {*range(0, 300, 3), 1000}
+
+
 def test_odd_tables_pass(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
