@@ -144,12 +144,13 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     keyed = docs.mapInArrow(keys, "key long, doc_id long")
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("_last"))
     shared = shared.filter("pivot < _last").drop("_last")
-    sizes = firsts.groupBy(F.col("first_id").alias("doc_id")).agg(F.sum("n_shingles").alias("n"))
+    sizes = firsts.groupBy(F.col("first_id").alias("doc_id")).agg(
+        F.sum("n_shingles").alias("n"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     members = keyed.join(shared, "key").select("doc_id", "pivot").distinct().join(sizes, "doc_id").checkpoint()
-    groups = (members.groupBy("pivot").agg(F.sum("n").alias("total"), F.min("n").alias("least"), F.max("n").alias("most"),
+    groups = (members.groupBy("pivot").agg(F.sum("n").alias("total"), F.max("low").alias("low"), F.min("high").alias("high"),
                                            F.count("*").alias("docs"))
-              # two sets whose sizes are too far apart can't be similar
-              .filter((F.col("docs") > 2) | (F.col("docs") == 2) & (100 * F.col("least") >= percent * F.col("most"))))
+              # two documents can't be similar if all sets of one are too small for any set of the other
+              .filter((F.col("docs") > 2) | (F.col("docs") == 2) & (100 * F.col("high") >= percent * F.col("low"))))
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     placed = (members.join(groups, "pivot").select("doc_id", "pivot", block.alias("own"),

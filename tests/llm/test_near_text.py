@@ -103,3 +103,9 @@ def test_whole_table(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     assert {r.doc_id: r.component_id for r in jaccard_components(docs).collect()} == brute_force(rows, 5, 80)
+
+
+def test_repeated_ids_keep_links_of_each_text(spark):
+    first, other = (" ".join(f"{letter}{k}" for k in range(104)) for letter in "ab")
+    docs = spark.createDataFrame([(1, first), (1, other), (2, f"{first} end")], "doc_id long, text string")
+    assert {r.component_id for r in jaccard_components(docs).collect()} == {1}
