@@ -6,6 +6,7 @@ import functools
 import math
 import operator
 
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +37,22 @@ TEMPLATES = (
 )
 
 
+#: A word as in ``word_pairs``, and the same with what stands around it up to the next word.
+WORD = r"[\p{L}\p{N}]+(?:[.-]+[\p{L}\p{N}]+)*"
+PIECE = rf"(?:^[^\p{{L}}\p{{N}}]+)?{WORD}[^\p{{L}}\p{{N}}]*"
+
+
 def word_pairs(text: Column) -> Column:
     """Distinct pairs of neighbouring words: letters and digits in lower case, with dots and hyphens inside words."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?![\p{L}\p{N}])", " ")
     words = F.split(F.trim(F.regexp_replace(plain, " +", " ")), " ")
-    pair = lambda own: F.array_distinct(F.zip_with(F.slice(own, 1, F.size(own) - 1), F.slice(own, 2, F.size(own)),
-                                                   lambda a, b: F.concat_ws(" ", a, b)))
-    return F.transform(F.array(words), pair)[0]
+    return F.transform(F.array(words), neighbours)[0]
+
+
+def neighbours(words: Column) -> Column:
+    """Distinct pairs of neighbouring words of an array."""
+    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
+                                       lambda a, b: F.concat_ws(" ", a, b)))
 
 
 def telling_words(pairs: list[str], least: float) -> set[str]:
@@ -66,8 +76,11 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
 
     Compared are each line, and each block of lines up to a blank one, which counts from its first line. A passage
     matches the template with the largest Dice coefficient of at least ``least``; ties go to the first template.
+    Notices among other words are found by windows of a template's length around its telling words; of those that
+    overlap, the nearest to its template counts, unless a line or block that it touches matches as a whole.
     With a and b word pairs, the coefficient is at most 2 min(a, b) / (a + b), so only templates of a size within
-    that bound are compared, and only passages with one of their telling words. Null and empty texts have no notices; repeated rows are each searched.
+    that bound are compared, and only passages with one of their telling words. Null and empty texts have no notices; repeated rows are each
+    searched.
     """
     made = docs.sparkSession.createDataFrame([(k, *t) for k, t in enumerate(templates)], "rank int, license string, text string")
     known = [(r.rank, r.license, r.pairs) for r in made.select("rank", "license", word_pairs(F.col("text")).alias("pairs")).collect()]
@@ -91,15 +104,74 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                 .filter(may_match("notice")))
     sized = passages.withColumn("pairs", word_pairs(F.col("notice"))).filter(F.size("pairs").between(low, high))
 
-    def dice(rank: int, name: str, pairs: list[str]) -> Column:
-        n = F.size("pairs")
-        score = 2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs)))) / (n + len(pairs))
+    def dice(own: Column, rank: int, name: str, pairs: list[str]) -> Column:
+        n = F.size(own)
+        score = 2 * F.size(F.array_intersect(own, F.array(*map(F.lit, pairs)))) / (n + len(pairs))
         fits = n.between(least / (2 - least) * len(pairs), (2 - least) / least * len(pairs))
         return F.when(fits, F.struct(score.alias("dice"), F.lit(-rank).alias("rank"), F.lit(name).alias("license")))
 
-    best = F.array_max(F.array(*(dice(*t) for t in known)))
-    return (sized.withColumn("best", best).filter(F.col("best.dice") >= least)
-            .select("doc_id", "line", "best.license", "best.dice", "notice"))
+    best = lambda own: F.array_max(F.array(*(dice(own, *t) for t in known)))
+    whole = (sized.withColumn("best", best(F.col("pairs"))).filter(F.col("best.dice") >= least)
+             .select("doc_id", "line", "best.license", "best.dice", "notice"))
+
+    parts = F.zip_with(F.slice(starts, 1, F.size(blocks)), blocks, lambda line, b: F.struct(line.alias("start"), b.alias("block")))
+    searched = (docs.filter(may_match("text")).select("doc_id", F.explode(parts).alias("part")).select("doc_id", "part.*")
+                .filter(may_match("block")))
+    among = _windows(searched, known, [text for _, text in templates], least)
+    touched = F.concat(F.slice(F.split("block", "\n"), F.col("skipped") + 1, F.size(F.split("notice", "\n"))), F.array("block"))
+    matches = lambda passage: F.transform(F.array(word_pairs(passage)), lambda own: F.coalesce(best(own)["dice"] >= least, F.lit(False)))[0]
+    return whole.unionByName(among.filter(~F.exists(touched, matches)).select(
+        "doc_id", (F.col("start") + F.col("skipped")).alias("line"), "license", "dice", "notice"))
+
+
+def _windows(blocks: DataFrame, known: list[tuple[int, str, list[str]]], texts: list[str], least: float) -> DataFrame:
+    """Runs of words in ``block`` that match a template, with the number of line ends ``skipped`` before each.
+
+    A run has to hold the template's version number, as other versions are other licences.
+    """
+    anchors = {}
+    for (rank, _, pairs), text in zip(known, texts, strict=True):
+        words = regex.findall(WORD, text.lower())
+        for offset, word in enumerate(words):
+            if word in telling_words(pairs, least):
+                anchors.setdefault(word, []).append((rank, offset, len(words)))
+    made = [F.array(*(F.struct(*(F.lit(x).alias(name) for x, name in zip(place, ("rank", "offset", "size"), strict=True)))
+                      for place in places)) for places in anchors.values()]
+    where = F.map_from_arrays(F.array(*map(F.lit, anchors)), F.array(*made))
+    pairs_of = F.array(*(F.array(*map(F.lit, pairs)) for *_, pairs in known))
+    names = F.array(*(F.lit(name) for _, name, _ in known))
+    versions = F.array(*(F.array(*(F.lit(w) for w in regex.findall(WORD, text.lower()) if w[0].isdigit())).cast("array<string>")
+                         for text in texts))
+
+    # each explode of a one-element array makes its content once a row, not once a use
+    once = lambda value, name: F.explode(F.array(value)).alias(name)
+    cut = blocks.select("*", once(F.struct(F.regexp_extract_all("block", F.lit(PIECE), F.lit(0)).alias("pieces"),
+                                           F.regexp_extract_all(F.lower("block"), F.lit(WORD), F.lit(0)).alias("words")), "cut"))
+    cut = cut.select("doc_id", "start", "block", "cut.*")
+    spots = F.filter(F.transform("words", lambda word, i: F.when(word.isin(*anchors), F.struct(i.alias("at"), word.alias("word")))),
+                     lambda x: x.isNotNull())
+    begins = F.array_distinct(F.flatten(F.transform(spots, lambda x: F.transform(F.element_at(where, x["word"]), lambda a: F.struct(
+        F.greatest(x["at"] - a["offset"], F.lit(0)).alias("first"), a["rank"].alias("rank"), a["size"].alias("size"))))))
+
+    def score(x: Column) -> Column:
+        def share(own: Column) -> Column:
+            pairs = F.get(pairs_of, x["rank"])
+            return 2 * F.size(F.array_intersect(own, pairs)) / (F.size(own) + F.size(pairs))
+        own = F.slice("words", x["first"] + 1, x["size"])
+        value = F.when(F.size(F.array_except(F.get(versions, x["rank"]), own)) == 0,
+                       F.transform(F.array(neighbours(own)), share)[0]).otherwise(0.0)
+        return F.struct((-value).alias("far"), (-x["size"]).alias("short"), x["rank"].alias("rank"), x["first"].alias("first"))
+
+    hits = F.array_sort(F.filter(F.transform(begins, score), lambda x: x["far"] <= -least))
+    apart = lambda a, b: (a["first"] >= b["first"] - b["short"]) | (b["first"] >= a["first"] - a["short"])
+    chosen = F.aggregate("hits", F.slice("hits", 1, 0), lambda done, x: F.when(
+        F.forall(done, lambda y: apart(x, y)), F.concat(done, F.array(x))).otherwise(done))
+    found = cut.select("*", once(hits, "hits")).filter(F.size("hits") > 0).select("*", F.explode(chosen).alias("hit"))
+    raw = F.array_join(F.slice("pieces", F.col("hit.first") + 1, -F.col("hit.short")), "")
+    before = F.concat(F.array_join(F.slice("pieces", 1, F.col("hit.first")), ""), F.regexp_extract(raw, r"^\s*", 0))
+    return found.select("doc_id", "start", "block", (F.size(F.split(before, "\n")) - 1).alias("skipped"),
+                        F.get(names, F.col("hit.rank")).alias("license"), (-F.col("hit.far")).alias("dice"),
+                        F.regexp_replace(raw, r"^\s+|\s+$", "").alias("notice"))
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,6 +29,19 @@ def test_notices_are_found(spark):
     assert find_licenses(df.limit(0)).collect() == []
 
 
+def test_notices_among_other_words_are_found(spark):
+    apache = re.sub(r"(.{40,60}) ", r"# \1\n", TEMPLATES[3][1])
+    mit = re.sub(r"(.{40,60}) ", r"\1\n", TEMPLATES[1][1])
+    other = "".join(f"print{k}(value{k}, name{k})\n" for k in range(40))
+    rows = [(1, "Title\n\nCopyright 2020 Acme. All rights reserved."), (2, f"{apache}\nimport os\n" + other),
+            (3, f"Some words before it\n{mit}\n" + other),
+            (4, "All seats are reserved. He has rights, all the same."), (5, "<p>All rights reserved.</p> Released under the MIT License. Enjoy it.")]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(1, "proprietary"), (2, "Apache-2.0"), (3, "MIT"), (5, "proprietary"), (5, "MIT")}
+    assert [(r.line, r.notice) for r in found if r.doc_id == 1] == [(2, "All rights reserved.")]
+    assert [(r.line, r.notice) for r in found if r.doc_id == 3] == [(1, mit)]
+
+
 def test_notices_equal_all_comparisons(spark, medium_dir):
     docs = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
     want = set()
