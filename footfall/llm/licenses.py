@@ -145,9 +145,7 @@ def _windows(blocks: DataFrame, known: list[tuple[int, str, list[str]]], texts:
 
     # each explode of a one-element array makes its content once a row, not once a use
     once = lambda value, name: F.explode(F.array(value)).alias(name)
-    cut = blocks.select("*", once(F.struct(F.regexp_extract_all("block", F.lit(PIECE), F.lit(0)).alias("pieces"),
-                                           F.regexp_extract_all(F.lower("block"), F.lit(WORD), F.lit(0)).alias("words")), "cut"))
-    cut = cut.select("doc_id", "start", "block", "cut.*")
+    cut = blocks.select("*", once(F.regexp_extract_all(F.lower("block"), F.lit(WORD), F.lit(0)), "words"))
     spots = F.filter(F.transform("words", lambda word, i: F.when(word.isin(*anchors), F.struct(i.alias("at"), word.alias("word")))),
                      lambda x: x.isNotNull())
     begins = F.array_distinct(F.flatten(F.transform(spots, lambda x: F.transform(F.element_at(where, x["word"]), lambda a: F.struct(
@@ -166,7 +164,8 @@ def _windows(blocks: DataFrame, known: list[tuple[int, str, list[str]]], texts:
     apart = lambda a, b: (a["first"] >= b["first"] - b["short"]) | (b["first"] >= a["first"] - a["short"])
     chosen = F.aggregate("hits", F.slice("hits", 1, 0), lambda done, x: F.when(
         F.forall(done, lambda y: apart(x, y)), F.concat(done, F.array(x))).otherwise(done))
-    found = cut.select("*", once(hits, "hits")).filter(F.size("hits") > 0).select("*", F.explode(chosen).alias("hit"))
+    found = (cut.select("doc_id", "start", "block", once(hits, "hits")).filter(F.size("hits") > 0)
+             .select("*", once(F.regexp_extract_all("block", F.lit(PIECE), F.lit(0)), "pieces")).select("*", F.explode(chosen).alias("hit")))
     raw = F.array_join(F.slice("pieces", F.col("hit.first") + 1, -F.col("hit.short")), "")
     before = F.concat(F.array_join(F.slice("pieces", 1, F.col("hit.first")), ""), F.regexp_extract(raw, r"^\s*", 0))
     return found.select("doc_id", "start", "block", (F.size(F.split(before, "\n")) - 1).alias("skipped"),
