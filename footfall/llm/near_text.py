@@ -10,6 +10,7 @@ segments also get a key for each content with one shingle less, as many segments
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -141,12 +142,11 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     firsts = marked.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     copies = marked.join(firsts, same).filter("doc_id > first_id").select("doc_id", "first_id")
 
-    keyed = docs.mapInArrow(keys, "key long, doc_id long")
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("_last"))
-    shared = shared.filter("pivot < _last").drop("_last")
+    met = (docs.mapInArrow(keys, "key long, doc_id long").repartition("key").sortWithinPartitions("key", "doc_id")
+           .mapInArrow(_sharing, "doc_id long, pivot long").distinct())
     sizes = firsts.groupBy(F.col("first_id").alias("doc_id")).agg(
         F.sum("n_shingles").alias("n"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
-    members = keyed.join(shared, "key").select("doc_id", "pivot").distinct().join(sizes, "doc_id").checkpoint()
+    members = met.join(sizes, "doc_id").checkpoint()
     groups = (members.groupBy("pivot").agg(F.sum("n").alias("total"), F.max("low").alias("low"), F.min("high").alias("high"),
                                            F.count("*").alias("docs"))
               # two documents can't be similar if all sets of one are too small for any set of the other
@@ -201,6 +201,29 @@ def _key_rows(ids: np.ndarray, rows: list[int], keys: list[np.ndarray]) -> pa.Re
     return pa.RecordBatch.from_arrays([_signed(np.concatenate(keys)), pa.array(owners)], ["key", "doc_id"])
 
 
+def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document that shares a key, with the first document of that key; rows are sorted by key and document.
+
+    Documents are handed on as they come, so a key may have any number of them. The last row read waits for the next.
+    """
+    key, doc, last = np.empty(0, np.int64), np.empty(0, np.int64), None
+    for batch in chain(batches, (None,)):
+        if batch is not None:
+            key, doc = (np.concatenate((x, new.to_numpy())) for x, new in zip((key, doc), batch.columns, strict=True))
+        n = len(key) - (batch is not None)
+        if n <= 0:
+            continue
+        goes_on = np.concatenate(([last is not None and last[0] == key[0]], key[1:] == key[:-1]))
+        first = np.maximum.accumulate(np.where(goes_on, 0, np.arange(len(key))))
+        pivot = doc[first]
+        if goes_on[0]:
+            pivot[: np.argmin(goes_on) if not goes_on.all() else None] = last[1]
+        shared = np.flatnonzero((goes_on | np.append(goes_on[1:], False))[:n])
+        if len(shared):
+            yield pa.RecordBatch.from_arrays([pa.array(doc[shared]), pa.array(pivot[shared])], ["doc_id", "pivot"])
+        last, key, doc = (key[n - 1], pivot[n - 1]), key[n:], doc[n:]
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list]]:
     """Rows ``(doc_id, own, shingles)`` of each group; the input is sorted by group."""
     now, rows = None, []

@@ -4,10 +4,12 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm.near_text import drop_near_duplicates, jaccard_components, segment_keys
+from footfall.llm.near_text import _sharing, drop_near_duplicates, jaccard_components, segment_keys
 
 
 def shingle_set(text, width):
@@ -109,3 +111,19 @@ def test_repeated_ids_keep_links_of_each_text(spark):
     first, other = (" ".join(f"{letter}{k}" for k in range(104)) for letter in "ab")
     docs = spark.createDataFrame([(1, first), (1, other), (2, f"{first} end")], "doc_id long, text string")
     assert {r.component_id for r in jaccard_components(docs).collect()} == {1}
+
+
+def test_first_document_of_each_shared_key_over_batch_borders():
+    pick = np.random.default_rng(4)
+    rows = sorted({(int(k), int(d)) for k, d in zip(pick.integers(0, 40, 150), pick.integers(0, 900, 150))})
+    rows += [(99, d) for d in range(20)]
+    by_key = {}
+    for k, d in rows:
+        by_key.setdefault(k, []).append(d)
+    expected = sorted((d, own[0]) for own in by_key.values() if len(own) > 1 for d in own)
+    for size in (1, 2, 7, 1000):
+        batches = [pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows[at : at + size]], pa.int64()) for c in (0, 1)],
+                                              ["key", "doc_id"]) for at in range(0, len(rows), size)]
+        made = [(d, p) for b in _sharing(iter(batches)) for d, p in zip(*(c.to_pylist() for c in b.columns))]
+        assert sorted(made) == expected
+    assert list(_sharing(iter([]))) == []
