@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from footfall.plans import (
-    classify, compare, fraud, labels, recommend, shop, subscriber_trends, subscribers, visits, weblog)
+    classify, compare, fraud, labels, recommend, shop, subscriber_history, subscriber_trends, subscribers, visits, weblog)
 from footfall.streaming import shop_stream
 
 JOBS = {
@@ -48,6 +48,7 @@ JOBS = {
     "als_grid_search": recommend.als_grid_search,
     "user_baskets": recommend.user_baskets,
     "frequent_itemsets": recommend.frequent_url_sets,
+    "closed_url_sets": recommend.closed_url_sets,
     "association_rules": recommend.url_association_rules,
     "rule_recommendations": recommend.rule_recommendations,
     # subscribers
@@ -69,6 +70,9 @@ JOBS = {
     "daily_viewing_hours": subscribers.daily_viewing_hours_job,
     "subscriber_churn_job": subscriber_trends.subscriber_churn_job,
     "channel_audience_job": subscriber_trends.channel_audience_job,
+    "viewing_status_job": subscriber_history.viewing_status_job,
+    "subscriber_survival_job": subscriber_history.subscriber_survival_job,
+    "revenue_bridge_job": subscriber_history.revenue_bridge_job,
     "label_consume_content": labels.label_consume_content,
     "label_tv_spend": labels.label_tv_spend,
     "label_broadband_spend": labels.label_broadband_spend,

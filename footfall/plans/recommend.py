@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.operators.closed_sets import closed_sets
 from footfall.operators.dense_ids import dense_ids
 from footfall.operators.itemsets import (
     association_rules, fit_fpgrowth, frequent_itemsets, frequent_pairs, one_item_rules, recommend_by_rules,
@@ -330,6 +331,15 @@ def frequent_url_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     return frequent_itemsets(_fpgrowth(spark, source_dir)[1])
 
 
+def closed_url_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page sets viewed together by at least 1% of the baskets, one row for all subsets that the same baskets hold.
+
+    The non-empty subsets of these sets are the frequent page sets; the count of each is the largest among the closed
+    sets that hold it.
+    """
+    return closed_sets(user_baskets(spark, source_dir), "url_sets", MIN_SUPPORT)
+
+
 def url_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rules 'page set implies one page' from the frequent page sets."""
     basket_rows, model = _fpgrowth(spark, source_dir)
