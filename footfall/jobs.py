@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from footfall.plans import (
     classify, compare, fraud, labels, recommend, shop, subscriber_history, subscriber_trends, subscribers, visits, weblog)
-from footfall.streaming import shop_stream
+from footfall.streaming import shop_stream, shopper_state
 
 JOBS = {
     # web-log profiling, cleaning and canonical URLs
@@ -117,6 +117,8 @@ JOBS = {
     "stream_top_items": shop_stream.stream_top_items,
     "stream_sliding_ratings": shop_stream.stream_sliding_ratings,
     "shop_dashboard_stream_job": shop_stream.shop_dashboard_stream_job,
+    "shop_cart_stream_job": shopper_state.shop_cart_stream_job,
+    "stream_shop_visits": shopper_state.stream_shop_visits,
     "stream_recommendations": shop_stream.stream_recommendations,
     "stream_model_rmse": shop_stream.stream_model_rmse,
 }
