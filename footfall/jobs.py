@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from footfall.plans import (
-    classify, compare, fraud, labels, recommend, shop, subscriber_history, subscriber_trends, subscribers, visits, weblog)
+    classify, compare, fraud, labels, recommend, shop, site_pages, subscriber_history, subscriber_trends, subscribers, visits, weblog)
 from footfall.streaming import shop_stream, shopper_state
 
 JOBS = {
@@ -29,6 +29,9 @@ JOBS = {
     "weblog_canonicalize_job": weblog.weblog_canonicalize_job,
     "weblog_daily_traffic": weblog.weblog_daily_traffic,
     "weblog_category_slice": weblog.weblog_category_slice,
+    "related_pages_job": site_pages.related_pages_job,
+    "frequent_page_paths": site_pages.frequent_page_paths,
+    "visitor_reach_job": site_pages.visitor_reach_job,
     "weblog_session_job": visits.weblog_session_job,
     "gbk_visit_log_export": weblog.exported_visits,
     # recommenders
@@ -69,6 +72,7 @@ JOBS = {
     "average_monthly_bill": subscribers.average_monthly_bill_job,
     "daily_viewing_hours": subscribers.daily_viewing_hours_job,
     "subscriber_churn_job": subscriber_trends.subscriber_churn_job,
+    "channel_duration_quantiles": subscriber_trends.channel_duration_quantiles,
     "channel_audience_job": subscriber_trends.channel_audience_job,
     "viewing_status_job": subscriber_history.viewing_status_job,
     "subscriber_survival_job": subscriber_history.subscriber_survival_job,

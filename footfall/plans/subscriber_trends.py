@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import utc_date
 from footfall.operators.relational import scalar
 from footfall.plans.subscribers import CLEAN_STATUS_EVENTS_SQL, CLEAN_VIEWING_SQL, cleaned
+from footfall.sources.catalog import write_table
 
 ACTIVE = ("正常",)
 SUSPENDED = ("主动暂停", "欠费暂停")
 CLOSED = ("主动销号",)
 BLANK_KEYS = ("", "null", "NULL")
 HOUR_MS = 3_600_000
+QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+#: Values kept at the top level of a summary of session lengths; a quantile's rank is then within half a percent.
+SUMMARY_SIZE = 800
 
 
 def monthly_base(events: DataFrame) -> DataFrame:
@@ -114,3 +118,24 @@ SELECT station_name, to_timestamp(h * 3600) AS hour_start, viewers, viewing_hour
        viewing_hours / sum(viewing_hours) OVER (PARTITION BY h) AS share
 FROM g
 """
+
+
+def store_duration_summaries(viewing: DataFrame, table: str) -> None:
+    """Store the number of sessions and a mergeable summary of their lengths per channel and day of the start."""
+    day = F.date_from_unix_date(F.floor(wall_clock_ms("origin_time") / (24 * HOUR_MS)).cast("int"))
+    write_table(viewing.groupBy("station_name", day.alias("day")).agg(
+        F.count("*").alias("n_sessions"), F.kll_sketch_agg_bigint("duration", SUMMARY_SIZE).alias("lengths")), table)
+
+
+def duration_quantiles(summaries: DataFrame) -> DataFrame:
+    """Quartiles and 95th percentile of session length per channel, over whatever days the summaries are of."""
+    merged = summaries.groupBy("station_name").agg(
+        F.sum("n_sessions").alias("n_sessions"), F.kll_merge_agg_bigint("lengths", SUMMARY_SIZE).alias("lengths"))
+    return merged.select("station_name", "n_sessions", *(
+        F.kll_sketch_get_quantile_bigint("lengths", F.lit(share)).alias(name) for name, share in QUANTILES.items()))
+
+
+def channel_duration_quantiles(spark: SparkSession, source_dir: str, table: str = "channel_days") -> DataFrame:
+    """How long viewers stay on each channel, from summaries per channel and day that answer any period."""
+    store_duration_summaries(cleaned(spark, source_dir, "media_index"), table)
+    return duration_quantiles(spark.read.table(table))
