@@ -24,7 +24,7 @@ from footfall.functions.subscriber import (
 from footfall.operators.relational import first_per_key
 from footfall.plans import subscribers as subs
 from footfall.session import job_dir
-from footfall.sources.catalog import write_table
+from footfall.sources.catalog import replace_partition, write_table
 from footfall.sources.files import save_dataset
 
 AS_OF = dt.datetime(2018, 8, 1, tzinfo=dt.timezone.utc)
@@ -148,25 +148,32 @@ def label_broadband_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
     return broadband_tenure(subs.cleaned(spark, source_dir, "user_messages"))
 
 
-def all_labels(bills: DataFrame, orders: DataFrame, messages: DataFrame) -> list[DataFrame]:
-    """The eight label kinds from cleaned bills, orders and subscriber records."""
-    return [consume_content(bills), tv_spend(bills), broadband_spend(bills), offer_names(orders),
-            broadband_product(orders), service_brand(messages), tv_tenure(messages), broadband_tenure(messages)]
+def all_labels(bills: DataFrame, orders: DataFrame, messages: DataFrame) -> dict[str, DataFrame]:
+    """The eight label kinds by class, from cleaned bills, orders and subscriber records."""
+    return {CLASS_CONSUME_CONTENT: consume_content(bills), CLASS_TV_SPEND: tv_spend(bills),
+            CLASS_BROADBAND_SPEND: broadband_spend(bills), CLASS_OFFER_NAME: offer_names(orders),
+            CLASS_BROADBAND_PRODUCT: broadband_product(orders), CLASS_SERVICE_BRAND: service_brand(messages),
+            CLASS_TV_TENURE: tv_tenure(messages), CLASS_BROADBAND_TENURE: broadband_tenure(messages)}
+
+
+def store_labels(kinds: dict[str, DataFrame], table: str) -> None:
+    """Replace the rows of each class in the label table by its new ones, one class after the other.
+
+    A job that stops on the way leaves the classes that it has not reached as they were.
+    """
+    for klass, labels in kinds.items():
+        replace_partition(labels, table, "class", klass)
 
 
 def subscriber_profile(spark: SparkSession, source_dir: str, table: str = "subscriber_labels") -> DataFrame:
-    """Write every label kind into one table partitioned by class.
+    """Write every label kind into one table partitioned by class, each replacing only its own class.
 
-    The eight kinds are eight writes. The first one empties the table, so a kind that has no rows any more
-    leaves no old ones; each cleaned input is stored once first,
-    so the whole-row de-duplication runs once per table, not once per kind.
+    Each cleaned input is stored once first, so the whole-row de-duplication runs once per table, not once per kind.
     """
     out = job_dir(spark, "subscriber_profile", source_dir)
     cleaned = {t: save_dataset(subs.cleaned(spark, source_dir, t), f"{out}/{t}")
                for t in ("bill_events", "order_index", "user_messages")}
-    kinds = all_labels(cleaned["bill_events"], cleaned["order_index"], cleaned["user_messages"])
-    for k, labels in enumerate(kinds):
-        write_table(labels, table, partition_by=["class"], keep_partitions=k > 0)
+    store_labels(all_labels(cleaned["bill_events"], cleaned["order_index"], cleaned["user_messages"]), table)
     return spark.read.table(table).select(*LABEL_COLUMNS)
 
 

@@ -7,9 +7,9 @@ result so far, and after the last message it is the result of the same work in b
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from footfall.streaming.shop_stream import keyed_stream
 CART = "cart"
 #: Seconds within which a purchase pays for a cart event, and of idleness within one visit.
 PAID_WITHIN, IDLE = 3600, 1800
+#: A time after all others, for carts without a purchase so far.
+NEVER = 1 << 62
 
 L, D, S, B = T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType()
 
@@ -56,39 +58,41 @@ def cart_outcomes(events: DataFrame) -> DataFrame:
 
 
 def _follow_carts(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    held = state.get if state.exists else ([], [], [], [], [])
-    carts = pd.DataFrame({"seq": pd.Series(held[0], dtype="int64"), "price": pd.Series(held[1], dtype="float64"),
-                          "cart_at": pd.Series(held[2], dtype="int64"), "paid_at": pd.Series(held[3], dtype="int64")})
-    carts["told"] = True
-    bought = np.array(held[4], np.int64)
+    carts, told, bought = [], {}, set()
+    if state.exists:
+        *columns, known = state.get
+        carts, bought = list(zip(*columns, strict=True)), set(known)
+        told = {seq: paid for seq, _, _, paid in carts}
     if not state.hasTimedOut:
         for rows in batches:
-            new = rows[rows["cart"]]
-            carts = pd.concat([carts, pd.DataFrame({"seq": new["seq"], "price": new["price"].astype(float), "cart_at": new["at"],
-                                                    "paid_at": -1, "told": False})], ignore_index=True)
-            bought = np.union1d(bought, rows["at"][rows["buy"]].to_numpy(np.int64))
-    first = np.searchsorted(bought, carts["cart_at"].to_numpy())
-    paid = np.append(bought, np.iinfo(np.int64).max)[first]
-    paid = np.where(paid - carts["cart_at"] <= PAID_WITHIN, paid, -1) if len(carts) else paid
+            price = rows["price"].astype(object).where(rows["price"].notna(), None)
+            for seq, cost, at, cart, buy in zip(*(c.tolist() for c in (rows["seq"], price, rows["at"], rows["cart"], rows["buy"])), strict=True):
+                if cart:
+                    carts.append((seq, cost, at, NEVER))
+                if buy:
+                    bought.add(at)
     now = state.getCurrentWatermarkMs() / 1000
-    # a purchase that has left the state can't be undone by later ones
-    paid = np.where((paid < 0) | ((carts["paid_at"] >= 0) & (carts["paid_at"] < paid)), carts["paid_at"], paid)
-    # events as late as the watermark still count
-    settled = np.where(paid >= 0, paid, carts["cart_at"] + PAID_WITHIN) < now
-    changed = ~carts["told"] | (paid != carts["paid_at"]) | settled
-    carts["paid_at"], carts["settled"] = paid, settled
-    out = carts[changed]
-    left = carts[~settled]
-    bought = bought[bought >= now]
-    if len(left) or len(bought):
-        price = [None if np.isnan(x) else x for x in left["price"]]
-        state.update((left["seq"].tolist(), price, left["cart_at"].tolist(), left["paid_at"].tolist(), bought.tolist()))
-        next_end = min([*np.where(left["paid_at"] >= 0, left["paid_at"], left["cart_at"] + PAID_WITHIN), *bought])
-        state.setTimeoutTimestamp(int(max(next_end, now) * 1000) + 1)
+    times, out, left = sorted(bought), [], []
+    for seq, cost, at, paid in carts:
+        k = bisect_left(times, at)
+        if k < len(times) and times[k] <= at + PAID_WITHIN:
+            paid = min(paid, times[k])
+        # no purchase from here on can be an earlier one
+        settled = min(paid, at + PAID_WITHIN) < now
+        if settled or told.get(seq) != paid:
+            out.append((seq, *key, cost, at, paid if paid < NEVER else None, settled))
+        if not settled:
+            left.append((seq, cost, at, paid))
+    bought = [at for at in times if at >= now]
+    if left or bought:
+        state.update((*(map(list, zip(*left, strict=True)) if left else ([], [], [], [])), bought))
+        wake = min([*(min(paid, at + PAID_WITHIN) for _, _, at, paid in left), *bought])
+        state.setTimeoutTimestamp(int(max(wake, now) * 1000) + 1)
     elif state.exists:
         state.remove()
-    yield pd.DataFrame({"seq": out["seq"], "tel": key[0], "goods_no": key[1], "price": out["price"], "cart_at": out["cart_at"],
-                        "paid_at": out["paid_at"].astype("Int64").mask(out["paid_at"] < 0), "settled": out["settled"]})
+    if out:
+        made = pd.DataFrame(out, columns=CART_ROWS.names)
+        yield made.astype({"price": "float64", "paid_at": "Int64"})
 
 
 def shop_cart_stream_job(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -150,7 +154,8 @@ def _follow_visits(key: tuple, batches: Iterable[pd.DataFrame], state: GroupStat
         state.setTimeoutTimestamp(int(max(min(visit[1] for visit in left) + IDLE, now) * 1000) + 1)
     elif state.exists:
         state.remove()
-    yield pd.DataFrame(out, columns=VISIT_ROWS.names)
+    if out:
+        yield pd.DataFrame(out, columns=VISIT_ROWS.names)
 
 
 def stream_shop_visits(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

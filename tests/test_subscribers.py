@@ -43,3 +43,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql):
     source_dir = request.getfixturevalue(which)
     assert_same(query(spark, source_dir), source_dir, sql) >= 0
+
+
+def test_each_label_kind_replaces_only_its_own_class(spark):
+    def stored():
+        return sorted(tuple(r) for r in spark.read.table("labels_by_class").select("phone_no", "label", "class").collect())
+
+    def rows(klass, *phones):
+        return spark.createDataFrame([(p, "x", klass) for p in phones], "phone_no string, label string, class string")
+
+    lab.store_labels({"a": rows("a", "1", "1"), "b": rows("b", "2")}, "labels_by_class")
+    assert stored() == [("1", "x", "a"), ("1", "x", "a"), ("2", "x", "b")]
+    lab.store_labels({"a": rows("a", "3")}, "labels_by_class")
+    assert stored() == [("2", "x", "b"), ("3", "x", "a")]
+    lab.store_labels({"b": rows("b")}, "labels_by_class")
+    assert stored() == [("3", "x", "a")]
+    lab.store_labels({"b": rows("b", "4")}, "labels_by_class")
+    assert stored() == [("3", "x", "a"), ("4", "x", "b")]
