@@ -1,4 +1,4 @@
-"""The site as a whole: related pages, common paths, and how many visitors any range of days reached."""
+"""The site as a whole: related pages, their rank, common paths, and how many visitors any range of days reached."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import utc_date
+from footfall.functions.url import collapse_page_numbers
+from footfall.operators.dense_ids import dense_ids
 from footfall.operators.related import related_items
 from footfall.plans.weblog import clean_log
 from footfall.session import ensure_checkpoint_dir
@@ -17,6 +19,8 @@ from footfall.sources.catalog import write_table
 from footfall.sources.tables import read_table
 
 PATH_SUPPORT = 0.02
+#: Steps along the links between two writes of the scores.
+STEPS = 5
 REACH_DAYS = (1, 7, 30)
 #: Logarithm of the registers of a day's visitor summary: a standard error of 0.8 %.
 SKETCH_SIZE = 14
@@ -41,6 +45,54 @@ def related_pages_job(spark: SparkSession, source_dir: str, table: str = "relate
     return spark.read.table(table)
 
 
+# ---------------------------------------------------------------- page rank
+
+def followed_links(views: DataFrame) -> DataFrame:
+    """``source, target, n``: how often visitors came from one page of the cleaned log to another one."""
+    came_from = collapse_page_numbers(F.substring_index("fullreferrer", "?", 1))
+    moves = views.select(came_from.alias("source"), F.col("fullurl").alias("target")).filter("source <> target")
+    pages = views.select(F.col("fullurl").alias("source")).distinct()
+    return moves.groupBy("source", "target").agg(F.count("*").alias("n")).join(pages, "source", "left_semi")
+
+
+def page_scores(pages: DataFrame, links: DataFrame, follow: float = 0.85, error: float = 1e-5) -> DataFrame:
+    """``page, links_in, score``: the share of time that an endless visitor spends on each page.
+
+    The visitor follows a link with probability ``follow``, by the links' counts ``n``, and otherwise, or where a page
+    has no links, goes on at any page. What comes from anywhere is the same for all pages, so a page's score is in
+    proportion to 1 plus what links bring it. That is summed up step by step along the links; the sum of all that is
+    still to come is at most ``follow / (1 - follow)`` times the last step, and ends it below ``error`` of the least
+    score. ``pages`` has each page once; links join different ones of them.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    names = dense_ids(pages.toDF("page"), "page", "id").checkpoint()
+    ends = [names.toDF(end, f"{end}_id") for end in ("source", "target")]
+    out = links.groupBy("source").agg(F.sum("n").alias("out"))
+    shares = (links.join(out, "source").join(ends[0], "source").join(ends[1], "target")
+              .select(F.col("source_id").alias("id"), "target_id", "n", (follow * F.col("n") / F.col("out")).alias("share")).checkpoint())
+    zero = F.lit(0.0)
+    state = names.select("id", F.lit(1.0).alias("step"), F.lit(1.0).alias("total"))
+    while True:
+        for _ in range(STEPS):
+            brought = shares.join(state, "id").select(F.col("target_id").alias("id"), (F.col("share") * F.col("step")).alias("step"))
+            state = (brought.withColumn("total", F.col("step")).unionByName(state.withColumn("step", zero))
+                     .groupBy("id").agg(F.sum("step").alias("step"), F.sum("total").alias("total")))
+        state = state.checkpoint()
+        left, whole = state.agg(F.sum("step"), F.sum("total")).first()
+        if (left or 0) * follow / (1 - follow) <= error:
+            break
+    came = shares.groupBy(F.col("target_id").alias("id")).agg(F.sum("n").alias("links_in"))
+    return names.join(state, "id").join(came, "id", "left").select(
+        "page", F.coalesce("links_in", F.lit(0)).alias("links_in"), (F.col("total") / whole).alias("score"))
+
+
+def page_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pages of the site ranked by the links that visitors followed to them."""
+    ensure_checkpoint_dir(spark)
+    views = clean_log(_log(spark, source_dir)).select("fullurl", "fullreferrer").checkpoint()
+    return page_scores(views.select("fullurl").distinct(), followed_links(views)).withColumnRenamed("page", "fullurl")
+
+
 # ---------------------------------------------------------------- paths
 
 def frequent_paths(views: DataFrame, min_support: float) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
 from footfall.operators.related import related_items
@@ -54,6 +55,36 @@ def test_related_pages_of_the_site(spark, small_dir):
     assert good_share(site_pages.related_pages_job(spark, small_dir).collect(), pairs, 10) >= 0.95
 
 
+def test_page_scores_solve_their_equation(spark):
+    pick = random.Random(11)
+    pages = [f"p{k}" for k in range(30)]
+    links = {(pick.choice(pages[:20]), pick.choice(pages)): pick.randint(1, 9) for _ in range(80)}
+    links = {(a, b): n for (a, b), n in links.items() if a != b}
+    made = {r.page: r for r in site_pages.page_scores(
+        spark.createDataFrame([(p,) for p in pages], "fullurl string"),
+        spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "source string, target string, n long")).collect()}
+    weight = np.array([[links.get((a, b), 0) for b in pages] for a in pages], float)
+    out = weight.sum(axis=1)
+    step = np.where(out[:, None] > 0, weight / np.maximum(out[:, None], 1), 1 / len(pages))
+    exact = np.linalg.solve(np.eye(len(pages)) - 0.85 * step.T, np.full(len(pages), 0.15 / len(pages)))
+    assert len(made) == len(pages) and sum(r.score for r in made.values()) == pytest.approx(1)
+    for page, score, n in zip(pages, exact, weight.sum(axis=0), strict=True):
+        assert made[page].score == pytest.approx(score, rel=1e-4) and made[page].links_in == n
+
+
+def test_ranks_of_the_site(spark, medium_dir):
+    rows = site_pages.page_rank_job(spark, medium_dir).collect()
+    _, exact = duckdb_rows(medium_dir, f"""
+        WITH v AS (SELECT fullurl, regexp_replace(regexp_replace(split_part(fullreferrer, '?', 1), '_[0-9]{{1,2}}.html', '.html', 'g'),
+                                                  '_[0-9]+_p[0-9]+.html', '.html', 'g') AS source FROM ({CLEAN_LOG_SQL}))
+        SELECT p.fullurl, count(s.fullurl) FROM (SELECT DISTINCT fullurl FROM v) p LEFT JOIN v ON v.fullurl = p.fullurl AND v.source <> p.fullurl
+        LEFT JOIN (SELECT DISTINCT fullurl FROM v) s ON s.fullurl = v.source GROUP BY 1""")
+    assert {r.fullurl: r.links_in for r in rows} == dict(exact) and any(n for _, n in exact)
+    least = min(r.score for r in rows)
+    assert sum(r.score for r in rows) == pytest.approx(1)
+    assert all(r.score == pytest.approx(least) for r in rows if not r.links_in)
+
+
 def follows(views, path):
     """Whether the path can be taken at strictly increasing times."""
     now = -1
