@@ -1,9 +1,8 @@
-"""Byte-pair encoding by a tokenization automaton.
+"""Byte-pair encoding by the pairs of tokens that may follow each other.
 
-The automaton reads tokens: a state stands for the token read last, and it has an arc for exactly those tokens
-that may follow in a finished encoding. Merges are put in one at a time, in order. Merging ``u v`` into ``uv``
-takes the arc ``v`` away from the state of ``u``, and gives every state with the arc ``u`` an arc ``uv`` that leads
-where ``v`` led. A word then has one path through the automaton, and the path's arcs are its tokens.
+Two tokens may stand side by side in a finished encoding if no merge would have joined parts of both. That follows from
+the merges alone, so a word is cut into the longest tokens that fit, going back where no token fits any more. Only one
+way through the word satisfies all pairs, and its tokens are the encoding.
 """
 
 from __future__ import annotations
@@ -51,7 +50,7 @@ class SpaceRun(Exception):
 
 
 class Automaton:
-    """Compiled merges of a byte-level vocabulary file.
+    """The merges of a byte-level vocabulary file.
 
     ``labels`` are the bytes of each token. Whether a state has an arc is derived from the merges when it is
     first asked for, and then kept in ``arcs``.
