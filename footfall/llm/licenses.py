@@ -22,14 +22,35 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
                          "the GNU General Public License as published by the Free Software Foundation, either version 3 "
                          "of the License, or (at your option) any later version."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of "
+                         "the GNU General Public License as published by the Free Software Foundation; either version 2 "
+                         "of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the "
+                          "GNU Lesser General Public License as published by the Free Software Foundation; either version "
+                          "2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
+                          "the GNU Affero General Public License as published by the Free Software Foundation, either "
+                          "version 3 of the License, or (at your option) any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("CC-BY-3.0", "This work is licensed under CC BY 3.0."),
     ("CC-BY-4.0", "This work is licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -55,6 +76,11 @@ def neighbours(words: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def version_words(text: str) -> list[str]:
+    """Words of a template that begin with a digit; a notice has to hold them, as other versions are other licences."""
+    return sorted({word for word in regex.findall(WORD, text.lower()) if word[0].isdigit()})
+
+
 def telling_words(pairs: list[str], least: float) -> set[str]:
     """Words of which a passage has at least one if its Dice coefficient with ``pairs`` is at least ``least``.
 
@@ -75,12 +101,13 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     """Licence notices in ``docs``: ``doc_id``, ``line`` (from 0), ``license``, ``dice`` and ``notice``.
 
     Compared are each line, and each block of lines up to a blank one, which counts from its first line. A passage
-    matches the template with the largest Dice coefficient of at least ``least``; ties go to the first template.
+    matches the template with the largest Dice coefficient of at least ``least``; ties go to the first template. It has
+    to hold the template's version numbers.
     Notices among other words are found by windows of a template's length around its telling words; of those that
     overlap, the nearest to its template counts, unless a line or block that it touches matches as a whole.
     With a and b word pairs, the coefficient is at most 2 min(a, b) / (a + b), so only templates of a size within
-    that bound are compared, and only passages with one of their telling words. Null and empty texts have no notices; repeated rows are each
-    searched.
+    that bound are compared, and only passages with one of their telling words. Null and empty texts have no notices;
+    repeated rows are each searched.
     """
     made = docs.sparkSession.createDataFrame([(k, *t) for k, t in enumerate(templates)], "rank int, license string, text string")
     known = [(r.rank, r.license, r.pairs) for r in made.select("rank", "license", word_pairs(F.col("text")).alias("pairs")).collect()]
@@ -100,14 +127,15 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     single = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("notice")))
     many = F.when(F.col("text").rlike(r"\n[ \t\r]*\n"), several).otherwise(F.slice(several, 1, 1))
     passages = (docs.filter(may_match("text")).select("doc_id", F.explode(F.concat(single, many)).alias("passage")).select("doc_id", "passage.*")
-                .filter(F.length("notice") - F.length(F.replace("notice", F.lit(" "), F.lit(""))) >= int(low))
-                .filter(may_match("notice")))
+                .filter(may_match("notice")).filter(F.regexp_count("notice", F.lit(r"[^\p{L}\p{N}.-]+")) >= int(low)))
     sized = passages.withColumn("pairs", word_pairs(F.col("notice"))).filter(F.size("pairs").between(low, high))
 
     def dice(own: Column, rank: int, name: str, pairs: list[str]) -> Column:
-        n = F.size(own)
+        n, versions = F.size(own), version_words(templates[rank][1])
         score = 2 * F.size(F.array_intersect(own, F.array(*map(F.lit, pairs)))) / (n + len(pairs))
         fits = n.between(least / (2 - least) * len(pairs), (2 - least) / least * len(pairs))
+        for word in versions:
+            fits &= F.array_join(F.concat(F.array(F.lit("")), own, F.array(F.lit(""))), " ").contains(f" {word} ")
         return F.when(fits, F.struct(score.alias("dice"), F.lit(-rank).alias("rank"), F.lit(name).alias("license")))
 
     best = lambda own: F.array_max(F.array(*(dice(own, *t) for t in known)))
@@ -125,10 +153,7 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
 
 
 def _windows(blocks: DataFrame, known: list[tuple[int, str, list[str]]], texts: list[str], least: float) -> DataFrame:
-    """Runs of words in ``block`` that match a template, with the number of line ends ``skipped`` before each.
-
-    A run has to hold the template's version number, as other versions are other licences.
-    """
+    """Runs of words in ``block`` that match a template, with the number of line ends ``skipped`` before each."""
     anchors = {}
     for (rank, _, pairs), text in zip(known, texts, strict=True):
         words = regex.findall(WORD, text.lower())
@@ -140,7 +165,7 @@ def _windows(blocks: DataFrame, known: list[tuple[int, str, list[str]]], texts:
     where = F.map_from_arrays(F.array(*map(F.lit, anchors)), F.array(*made))
     pairs_of = F.array(*(F.array(*map(F.lit, pairs)) for *_, pairs in known))
     names = F.array(*(F.lit(name) for _, name, _ in known))
-    versions = F.array(*(F.array(*(F.lit(w) for w in regex.findall(WORD, text.lower()) if w[0].isdigit())).cast("array<string>")
+    versions = F.array(*(F.array(*map(F.lit, version_words(text))).cast("array<string>")
                          for text in texts))
 
     # each explode of a one-element array makes its content once a row, not once a use

@@ -13,6 +13,10 @@ def pairs(text):
     return set(zip(words, words[1:]))
 
 
+def versions(text):
+    return {word for pair in pairs(text) for word in pair if word[0].isdigit()}
+
+
 def dice(a, b):
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0
 
@@ -42,13 +46,30 @@ def test_notices_among_other_words_are_found(spark):
     assert [(r.line, r.notice) for r in found if r.doc_id == 3] == [(1, mit)]
 
 
+def test_versions_and_separators(spark):
+    rows = ["Licensed under the Apache License, Version 1.1.", "This work is licensed under the GNU General Public License, version 2.",
+            "This work is licensed under CC BY 3.0.", "All\trights\treserved.", "All\nrights\nreserved.",
+            "This work is licensed under the GNU General Public License, version 3.", "This work is licensed under CC BY 2.5.",
+            "This work is licensed under the GNU Lesser General Public License, version 3.", "Title. It is licensed under CC BY 2.0, he says."]
+    found = find_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [
+        (1, "GPL-2.0"), (2, "CC-BY-3.0"), (3, "proprietary"), (4, "proprietary"), (5, "GPL-3.0"), (7, "LGPL-3.0")]
+
+
+def test_every_template_is_found_as_itself(spark):
+    rows = [(k, f"Some words.\n{text}\nMore of them.") for k, (_, text) in enumerate(TEMPLATES)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(k, name) for k, (name, _) in enumerate(TEMPLATES)}
+
+
 def test_notices_equal_all_comparisons(spark, medium_dir):
     docs = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
     want = set()
     for r in docs.collect():
         whole = [(0, r.text)] if "\n" in r.text.strip() else []
         for k, line in [*enumerate(r.text.split("\n")), *whole]:
-            best = max((round(dice(pairs(line), pairs(text)), 6), -i) for i, (_, text) in enumerate(TEMPLATES))
+            best = max((round(dice(pairs(line), pairs(text)), 6) if versions(text) <= versions(line) else 0, -i)
+                       for i, (_, text) in enumerate(TEMPLATES))
             if best[0] >= 0.8:
                 want.add((r.doc_id, k, TEMPLATES[-best[1]][0], best[0]))
     assert want
