@@ -81,15 +81,15 @@ def version_words(text: str) -> list[str]:
     return sorted({word for word in regex.findall(WORD, text.lower()) if word[0].isdigit()})
 
 
-def telling_words(pairs: list[str], least: float) -> set[str]:
+def telling_words(pairs: list[str], least: float, known: set[str] = frozenset()) -> set[str]:
     """Words of which a passage has at least one if its Dice coefficient with ``pairs`` is at least ``least``.
 
-    Such a passage holds least / (2 - least) of the pairs, so words that take part in all the others will do. Long
-    words come first, as they are rarer.
+    Such a passage holds least / (2 - least) of the pairs, so words that take part in all the others will do. Words
+    that are ``known`` from other templates come first, then long ones, as they are rarer.
     """
     spare = len(pairs) - math.ceil(least / (2 - least) * len(pairs) - 1e-9)
     chosen, covered = set(), set()
-    for word in sorted({w for pair in pairs for w in pair.split(" ")}, key=lambda w: (-len(w), w)):
+    for word in sorted({w for pair in pairs for w in pair.split(" ")}, key=lambda w: (w not in known, -len(w), w)):
         if len(covered) > spare:
             break
         chosen.add(word)
@@ -113,7 +113,10 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     known = [(r.rank, r.license, r.pairs) for r in made.select("rank", "license", word_pairs(F.col("text")).alias("pairs")).collect()]
     sizes = [len(pairs) for *_, pairs in known]
     low, high = least / (2 - least) * min(sizes), (2 - least) / least * max(sizes)
-    words = sorted(set().union(*(telling_words(pairs, least) for *_, pairs in known)))
+    telling = []
+    for *_, pairs in known:
+        telling.append(telling_words(pairs, least, set().union(*telling)))
+    words = sorted(set().union(*telling))
 
     def may_match(text: str) -> Column:
         plain = F.lower(text)
@@ -145,20 +148,21 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     parts = F.zip_with(F.slice(starts, 1, F.size(blocks)), blocks, lambda line, b: F.struct(line.alias("start"), b.alias("block")))
     searched = (docs.filter(may_match("text")).select("doc_id", F.explode(parts).alias("part")).select("doc_id", "part.*")
                 .filter(may_match("block")))
-    among = _windows(searched, known, [text for _, text in templates], least)
+    among = _windows(searched, known, [text for _, text in templates], telling, least)
     touched = F.concat(F.slice(F.split("block", "\n"), F.col("skipped") + 1, F.size(F.split("notice", "\n"))), F.array("block"))
     matches = lambda passage: F.transform(F.array(word_pairs(passage)), lambda own: F.coalesce(best(own)["dice"] >= least, F.lit(False)))[0]
     return whole.unionByName(among.filter(~F.exists(touched, matches)).select(
         "doc_id", (F.col("start") + F.col("skipped")).alias("line"), "license", "dice", "notice"))
 
 
-def _windows(blocks: DataFrame, known: list[tuple[int, str, list[str]]], texts: list[str], least: float) -> DataFrame:
+def _windows(blocks: DataFrame, known: list[tuple[int, str, list[str]]], texts: list[str],
+             telling: list[set[str]], least: float) -> DataFrame:
     """Runs of words in ``block`` that match a template, with the number of line ends ``skipped`` before each."""
     anchors = {}
-    for (rank, _, pairs), text in zip(known, texts, strict=True):
+    for rank, text in enumerate(texts):
         words = regex.findall(WORD, text.lower())
         for offset, word in enumerate(words):
-            if word in telling_words(pairs, least):
+            if word in telling[rank]:
                 anchors.setdefault(word, []).append((rank, offset, len(words)))
     made = [F.array(*(F.struct(*(F.lit(x).alias(name) for x, name in zip(place, ("rank", "offset", "size"), strict=True)))
                       for place in places)) for places in anchors.values()]
