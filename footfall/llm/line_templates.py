@@ -93,8 +93,9 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     copy = F.exists(F.array(F.transform(F.split("text", "\n"), F.length)), near_copy)
     text = (F.when(F.col("_drop").isNull() | copy, F.col("text"))
             .when(F.trim(short) != "", short).when(F.col("_again"), F.col("text")).otherwise(reworded))
-    return (docs.withColumn("_print", F.xxhash64("text")).join(later, "_print", "left")
-            .withColumn("text", text).select(*(F.col(f"`{c}`") for c in docs.columns)))
+    names = [c if c == "text" else f"_column{k}" for k, c in enumerate(docs.columns)]  # no clash with the columns joined
+    return (docs.toDF(*names).withColumn("_print", F.xxhash64("text")).join(later, "_print", "left")
+            .withColumn("text", text).select(*(F.col(name).alias(c) for name, c in zip(names, docs.columns, strict=True))))
 
 
 def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:

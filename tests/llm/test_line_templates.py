@@ -84,3 +84,13 @@ def test_long_passages_stay_in_one_document_only(spark, medium_dir):
         assert alone <= set(text.split("\n"))
     shared = [x for x in texts if len(texts[x]) > 1 and x.strip()]
     assert shared and all(len(keepers[x]) <= 1 for x in shared)
+
+
+def test_columns_of_any_name_come_back(spark):
+    line = "This line stands in each of the two texts"
+    rows = [(k, f"{line}\nOwn words of text {k} and {'abc'[k]}", k, k, k, k) for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _print long, _drop long, _with long, _again long")
+    made = drop_recurring_lines(docs)
+    assert made.columns == docs.columns
+    assert {tuple(r)[:1] + tuple(r)[2:] for r in made.collect()} == {(k,) * 5 for k in range(2)}
+    assert sum(line in r.text for r in made.collect()) == 1
