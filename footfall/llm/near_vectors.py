@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from footfall.llm.components import connected_components, local_roots
 from footfall.session import ensure_checkpoint_dir
 
-#: Vectors in a tile. Each tile meets every other one once, so larger tiles are sent less often.
+#: Vectors in a tile. Each tile meets every other one once.
 TILE = 4096
+#: Bytes of the tiles that are sent to all tasks at a time.
+BLOCK = 1 << 26
 #: Rows of one product that are held in memory at a time.
 STRIP = 512
 
@@ -21,9 +24,9 @@ STRIP = 512
 class Tile:
     """Unit vectors rounded to 8 bits, with the length of what rounding took from each."""
 
-    def __init__(self, ids: bytes, vectors: bytes):
+    def __init__(self, ids: bytes, vectors: bytes, kind: type = np.float64):
         self.ids = np.frombuffer(ids, np.int64)
-        self.full = np.frombuffer(vectors, np.float64).reshape(len(self.ids), -1)
+        self.full = np.frombuffer(vectors, kind).astype(np.float64).reshape(len(self.ids), -1)
         self.unit = self.full / np.abs(self.full).max(axis=1, keepdims=True)
         self.unit /= np.sqrt((self.unit * self.unit).sum(axis=1, keepdims=True))
         self.step = np.abs(self.unit).max(axis=1) / 127
@@ -58,11 +61,15 @@ def cosine_components(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     smallest id reachable) and ``kept`` (whether that is the vector itself). Vectors that are null, empty or
     all zero, or hold a null or non-finite component, are linked with nothing, and so are vectors of different
     lengths. Rows without an id are left out. Every pair is looked at, so time grows with the square of the
-    number of vectors; what is sent grows with that square over the tile size.
+    number of vectors. The vectors are shuffled once: one block of tiles after the other is sent to all tasks,
+    which compare it with the tiles they hold, so no pair of tiles is ever written to disk.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                             F.col("embedding").cast("array<double>").alias("embedding")).filter("vec_id IS NOT NULL")
+    spark = vectors.sparkSession
+    ensure_checkpoint_dir(spark)
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    kind, size = (np.float32, 4) if single else (np.float64, 8)
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(
+        "array<float>" if single else "array<double>").alias("embedding")).filter("vec_id IS NOT NULL")
     whole = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     usable = vectors.filter(whole & F.exists("embedding", lambda x: x != 0)).withColumn("width", F.size("embedding"))
     counts = usable.groupBy("width").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
@@ -71,19 +78,19 @@ def cosine_components(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     def pack(table: pa.Table) -> pa.Table:
         numbers = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return pa.table({"width": table.column("width")[:1], "tiles": table.column("tiles")[:1],
-                         "tile": table.column("tile")[:1], "ids": [table.column("vec_id").to_numpy().tobytes()],
-                         "vectors": [numbers.tobytes()]})
+        return pa.table({"width": table.column("width")[:1], "tile": table.column("tile")[:1],
+                         "ids": [table.column("vec_id").to_numpy().tobytes()], "vectors": [numbers.tobytes()]})
 
-    tiles = dealt.groupBy("width", "tile").applyInArrow(
-        pack, "width int, tiles int, tile int, ids binary, vectors binary").checkpoint()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tiles = dealt.repartition(tasks, "width", "tile").groupBy("width", "tile").applyInArrow(
+        pack, "width int, tile int, ids binary, vectors binary").checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 same, *blobs = (c[row].as_py() for c in batch.columns)
-                a = Tile(*blobs[:2])
-                b = a if same else Tile(*blobs[2:])
+                a = Tile(*blobs[:2], kind)
+                b = a if same else Tile(*blobs[2:], kind)
                 yield links_of(a, b)
 
     def links_of(a: Tile, b: Tile) -> pa.RecordBatch:
@@ -102,13 +109,18 @@ def cosine_components(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some]), pa.array(ids[root[some]])],
                                           ["vec_id", "n_links", "other_id"])
 
-    later = tiles.withColumn("second", F.explode(F.sequence("tile", F.col("tiles") - 1)))
-    second = tiles.select("width", F.col("tile").alias("second"), F.col("ids").alias("ids_b"),
-                          F.col("vectors").alias("vectors_b"))
-    pairs = (later.join(second, ["width", "second"])
-             .select((F.col("tile") == F.col("second")).alias("same"), "ids", "vectors", "ids_b", "vectors_b")
-             .repartition(F.xxhash64("ids", "ids_b")))
-    found = pairs.mapInArrow(compare, "vec_id long, n_links long, other_id long").checkpoint()
+    block = F.floor(F.col("tile") / F.greatest(F.lit(1), F.floor(BLOCK / (F.col("width") * TILE * size))))
+    # of two tiles, the one that stays where it is alternates, which evens out the tasks
+    once = (F.col("tile") == F.col("second")) | (
+        (F.col("tile") < F.col("second")) == ((F.col("tile") + F.col("second")) % 2 == 0))
+    parts = []
+    for k in range((tiles.agg(F.max(block)).first()[0] or 0) + 1):
+        sent = tiles.filter(block == k).select("width", F.col("tile").alias("second"), F.col("ids").alias("ids_b"),
+                                               F.col("vectors").alias("vectors_b"))
+        pairs = tiles.join(F.broadcast(sent), "width").filter(once).select(
+            (F.col("tile") == F.col("second")).alias("same"), "ids", "vectors", "ids_b", "vectors_b")
+        parts.append(pairs.mapInArrow(compare, "vec_id long, n_links long, other_id long").checkpoint())
+    found = functools.reduce(DataFrame.unionByName, parts)
     groups = connected_components(found.select("vec_id", "other_id")).withColumnRenamed("id", "vec_id")
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     component = F.coalesce("component", "vec_id")

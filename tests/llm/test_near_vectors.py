@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from footfall.llm.near_vectors import cosine_components
 
@@ -50,6 +51,22 @@ def test_links_equal_all_pairs(spark, small_dir, monkeypatch, tile):
     assert len({c for _, c, _ in want.values()}) < len(want)
 
 
+def test_pairs_of_tiles_are_not_shuffled(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(k, [float(x) for x in v]) for k, v in enumerate(np.float32(rng.normal(size=(200, 64))))]
+    rows += [(500 + k, rows[k][1]) for k in range(0, 200, 20)]
+    monkeypatch.setattr("footfall.llm.near_vectors.TILE", 50)
+    monkeypatch.setattr("footfall.llm.near_vectors.BLOCK", 64 * 4 * 150)
+    compared, run = [], DataFrame.mapInArrow
+    monkeypatch.setattr(DataFrame, "mapInArrow", lambda df, *how: compared.append(df) or run(df, *how))
+    made = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert result(cosine_components(made, 0.9)) == brute_force(rows, 0.9)
+    assert len(compared) > 1
+    for df in compared:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [1.0, nan]), (6, [inf, 1.0]), (7, [1.0, 0.0]),
