@@ -35,8 +35,8 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
 def related_pages_job(spark: SparkSession, source_dir: str, table: str = "related_pages") -> DataFrame:
     """For every page, the ten pages most similar by shared visitors, stored as a table.
 
-    A crawler that has seen the whole site relates all pages to each other; the lists stay nearly exact without
-    comparing all of them.
+    A crawler that has seen the whole site relates all pages to each other; the lists are exact without storing
+    all those pairs.
     """
     pairs = clean_log(_log(spark, source_dir)).select("realip", "fullurl").distinct()
     lists = related_items(pairs, "realip", "fullurl").select(

@@ -50,6 +50,22 @@ def test_related_items_with_wide_users(spark):
     assert good_share(related_items(df, "user", "item", 10, wide=200).collect(), pairs, 10) == 1
 
 
+@pytest.mark.parametrize("wide,rarest", [(200, 40), (20, 4), (3, 1)])
+def test_related_items_are_exact_whatever_is_wide(spark, wide, rarest):
+    pick = random.Random(7)
+    pairs = {(f"u{pick.randrange(60)}", f"p{int(150 * pick.random() ** 2):03}") for _ in range(500)}
+    pairs |= {(f"crawler{c}", f"p{k:03}") for c in range(6) for k in range(150) if pick.random() < 0.5}
+    users = {}
+    for user, item in pairs:
+        users.setdefault(item, set()).add(user)
+    want = set()
+    for a in users:
+        order = sorted((-len(users[a] & users[b]) ** 2 / len(users[b]), b) for b in users if b != a and users[a] & users[b])
+        want |= {(a, b) for _, b in order[:3]}
+    made = related_items(spark.createDataFrame([*pairs], "user string, item string"), "user", "item", 3, wide, rarest).collect()
+    assert {(r.item, r.related) for r in made} == want and len(made) == len(want)
+
+
 def test_related_pages_of_the_site(spark, small_dir):
     _, pairs = duckdb_rows(small_dir, f"SELECT DISTINCT realip, fullurl FROM ({CLEAN_LOG_SQL})")
     assert good_share(site_pages.related_pages_job(spark, small_dir).collect(), pairs, 10) >= 0.95
