@@ -28,6 +28,7 @@ from footfall.operators.dense_ids import dense_ids
 from footfall.operators.itemsets import (
     association_rules, fit_fpgrowth, frequent_itemsets, frequent_pairs, one_item_rules, recommend_by_rules,
     rules_from_itemsets)
+from footfall.operators.related import related_items
 from footfall.operators.relational import count_histogram, hash_split, over_histogram, scalar
 from footfall.operators.skew import ROWS, key_rows, salted_join
 from footfall.operators.similarity import cosine_similarity, most_similar
@@ -68,13 +69,13 @@ def item_cosine_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
     return item_similarity(topic_incidence(spark, source_dir)).select("item", "other", "similarity")
 
 
-def nominate(similarity: DataFrame, test_pairs: DataFrame) -> DataFrame:
+def nominate(nearest: DataFrame, test_pairs: DataFrame) -> DataFrame:
     """Each test visit with the most similar other URL, NULL when its URL shares no training visitor.
 
-    A page that most visitors view is a hot key of this join; its visits are
-    spread over several tasks.
+    ``nearest`` holds ``item, nearest``. A page that most visitors view is a
+    hot key of this join; its visits are spread over several tasks.
     """
-    best = most_similar(similarity).select(F.col("item").alias("fullurl"), "nearest")
+    best = nearest.select(F.col("item").alias("fullurl"), "nearest")
     return (salted_join(test_pairs.select("realip", "fullurl"), best, ["fullurl"], "left")
             .select("realip", "fullurl", F.col("nearest").alias("nomination_url")))
 
@@ -82,7 +83,7 @@ def nominate(similarity: DataFrame, test_pairs: DataFrame) -> DataFrame:
 def nearest_item(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each test visit, the most similar other URL under training-visitor cosine similarity."""
     train, test = split_visitors(topic_incidence(spark, source_dir))
-    return nominate(item_similarity(train), test)
+    return nominate(related_items(train, "realip", "fullurl", 1).withColumnRenamed("related", "nearest"), test)
 
 
 def user_item_incidence(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def weblog_item_cf_job(spark: SparkSession, source_dir: str) -> DataFrame:
     train, test = split_visitors(pairs)
     incidence = save_dataset(train, f"{out}/train_incidence")
     similarity = save_dataset(item_similarity(incidence), f"{out}/similarity")
-    return hit_rate(nominate(similarity, test), test)
+    return hit_rate(nominate(most_similar(similarity), test), test)
 
 
 # ---------------------------------------------------------------- dense ids and ratings

@@ -1,5 +1,6 @@
 import pytest
 
+from footfall.operators import similarity
 from footfall.plans import compare, recommend as r
 from tests.oracle import assert_same
 
@@ -24,6 +25,11 @@ def test_matches_reference_sql(spark, request, which, query, sql):
     assert_same(query(spark, source_dir), source_dir, sql) >= 0
 
 
+def test_nearest_pages_need_no_table_of_all_pairs(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "co_occurrence", None)
+    assert_same(r.nearest_item(spark, medium_dir), medium_dir, r.NEAREST_ITEM_SQL)
+
+
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
 def test_hit_rates_of_the_methods(spark, request, which):
     source_dir = request.getfixturevalue(which)
