@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.operators import similarity
+from footfall.operators.held_out import users_with_held_in_best
 from footfall.plans import compare, recommend as r
 from tests.oracle import assert_same
 
@@ -39,6 +41,20 @@ def test_hit_rates_of_the_methods(spark, request, which):
     assert 0 <= factors.hits <= factors.n_users
 
 
+def test_hit_rates_need_no_table_of_all_pairs(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "co_occurrence", None)
+    got = compare.recommender_comparison_job(spark, medium_dir).filter("method <> 'factors'")
+    assert_same(got, medium_dir, compare.EXACT_COMPARISON_SQL)
+
+
+def test_held_out_pages_are_the_same_in_small_blocks(spark, medium_dir):
+    rows = compare.hold_out(r.user_baskets(spark, medium_dir)).persist()
+    train, held = rows.select("userid", "url"), rows.select("userid", F.col("held").alias("url")).distinct()
+    found = [{x.userid for x in users_with_held_in_best(train, held, "userid", "url", 10, *sizes).collect()}
+             for sizes in ((), (1, 50))]
+    assert found[0] == found[1] != set()
+
+
 def test_every_rated_user_gets_ten_pages(spark, medium_dir):
     rows = r.all_user_recommendations(spark, medium_dir).collect()
     ratings = r.visit_ratings(spark, medium_dir).filter("pid IS NOT NULL")
