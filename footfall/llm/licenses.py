@@ -119,8 +119,8 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     words = sorted(set().union(*telling))
 
     def may_match(text: str) -> Column:
-        plain = F.lower(text)
-        return functools.reduce(operator.or_, (plain.contains(word) for word in words))
+        # the array makes the text lower-case once, not once for each word
+        return F.exists(F.array(F.lower(text)), lambda plain: functools.reduce(operator.or_, (plain.contains(word) for word in words)))
 
     blocks = F.split("text", r"\n(?=[ \t\r]*\n)")
     starts = F.aggregate(F.transform(blocks, lambda b: F.size(F.split(b, "\n"))), F.array(F.lit(0)),

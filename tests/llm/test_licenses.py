@@ -74,3 +74,9 @@ def test_notices_equal_all_comparisons(spark, medium_dir):
                 want.add((r.doc_id, k, TEMPLATES[-best[1]][0], best[0]))
     assert want
     assert {(r.doc_id, r.line, r.license, round(r.dice, 6)) for r in find_licenses(docs).collect()} == want
+
+
+def test_texts_are_made_lower_case_once_to_look_for_telling_words(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.")], "doc_id long, text string")
+    plan = find_licenses(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("lower(text") <= 2
