@@ -8,6 +8,7 @@ result so far, and after the last message it is the result of the same work in b
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -25,6 +26,9 @@ PAID_WITHIN, IDLE = 3600, 1800
 #: A time after all others, for carts without a purchase so far.
 NEVER = 1 << 62
 
+#: Shoppers are followed in so many groups, as a call and a state for each of them would take most of the time.
+GROUPS = 512
+
 L, D, S, B = T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType()
 
 
@@ -37,10 +41,22 @@ def _seconds(events: DataFrame) -> DataFrame:
     return events.withColumn("at", F.unix_seconds("event_time"))
 
 
+def _group(*keys: str) -> F.Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(GROUPS)).alias("group")
+
+
+def _values(rows: pd.DataFrame, *names: str) -> Iterator[tuple]:
+    """Rows as tuples, with None for a missing value."""
+    columns = (rows[name].astype(object).where(rows[name].notna(), None).tolist() for name in names)
+    return zip(*columns, strict=True)
+
+
 # ---------------------------------------------------------------- carts
 
 CART_ROWS = _schema(seq=L, tel=S, goods_no=S, price=D, cart_at=L, paid_at=L, settled=B)
-CART_STATE = _schema(seq=T.ArrayType(L), price=T.ArrayType(D), cart_at=T.ArrayType(L), paid_at=T.ArrayType(L), bought=T.ArrayType(L))
+CART_STATE = _schema(
+    carts=T.ArrayType(_schema(tel=S, goods_no=S, seq=L, price=D, cart_at=L, paid_at=L)),
+    purchases=T.ArrayType(_schema(tel=S, goods_no=S, at=L)))
 
 
 def cart_outcomes(events: DataFrame) -> DataFrame:
@@ -52,41 +68,47 @@ def cart_outcomes(events: DataFrame) -> DataFrame:
     kept = F.col("action").contains(CART) | F.col("action").contains(PURCHASE)
     return (_seconds(events).filter(kept).withColumn("cart", F.col("action").contains(CART))
             .withColumn("buy", F.col("action").contains(PURCHASE))
-            .select("tel", "goods_no", "seq", "price", "at", "cart", "buy", "event_time")
-            .groupBy("tel", "goods_no")
+            .select("tel", "goods_no", "seq", "price", "at", "cart", "buy", "event_time", _group("tel", "goods_no"))
+            .groupBy("group")
             .applyInPandasWithState(_follow_carts, CART_ROWS, CART_STATE, "update", GroupStateTimeout.EventTimeTimeout))
 
 
-def _follow_carts(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    carts, told, bought = [], {}, set()
+def _follow_carts(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    # by shopper and goods
+    carts, bought = defaultdict(list), defaultdict(set)
+    told = {}
     if state.exists:
-        *columns, known = state.get
-        carts, bought = list(zip(*columns, strict=True)), set(known)
-        told = {seq: paid for seq, _, _, paid in carts}
+        waiting, purchases = state.get
+        for tel, goods, seq, cost, at, paid in waiting:
+            carts[tel, goods].append((seq, cost, at, paid))
+            told[seq] = paid
+        for tel, goods, at in purchases:
+            bought[tel, goods].add(at)
     if not state.hasTimedOut:
         for rows in batches:
-            price = rows["price"].astype(object).where(rows["price"].notna(), None)
-            for seq, cost, at, cart, buy in zip(*(c.tolist() for c in (rows["seq"], price, rows["at"], rows["cart"], rows["buy"])), strict=True):
+            for tel, goods, seq, cost, at, cart, buy in _values(rows, "tel", "goods_no", "seq", "price", "at", "cart", "buy"):
                 if cart:
-                    carts.append((seq, cost, at, NEVER))
+                    carts[tel, goods].append((seq, cost, at, NEVER))
                 if buy:
-                    bought.add(at)
+                    bought[tel, goods].add(at)
     now = state.getCurrentWatermarkMs() / 1000
-    times, out, left = sorted(bought), [], []
-    for seq, cost, at, paid in carts:
-        k = bisect_left(times, at)
-        if k < len(times) and times[k] <= at + PAID_WITHIN:
-            paid = min(paid, times[k])
-        # no purchase from here on can be an earlier one
-        settled = min(paid, at + PAID_WITHIN) < now
-        if settled or told.get(seq) != paid:
-            out.append((seq, *key, cost, at, paid if paid < NEVER else None, settled))
-        if not settled:
-            left.append((seq, cost, at, paid))
-    bought = [at for at in times if at >= now]
-    if left or bought:
-        state.update((*(map(list, zip(*left, strict=True)) if left else ([], [], [], [])), bought))
-        wake = min([*(min(paid, at + PAID_WITHIN) for _, _, at, paid in left), *bought])
+    out, left = [], []
+    for key, own in carts.items():
+        times = sorted(bought.get(key, ()))
+        for seq, cost, at, paid in own:
+            k = bisect_left(times, at)
+            if k < len(times) and times[k] <= at + PAID_WITHIN:
+                paid = min(paid, times[k])
+            # no purchase from here on can be an earlier one
+            settled = min(paid, at + PAID_WITHIN) < now
+            if settled or told.get(seq) != paid:
+                out.append((seq, *key, cost, at, paid if paid < NEVER else None, settled))
+            if not settled:
+                left.append((*key, seq, cost, at, paid))
+    purchases = [(*key, at) for key, times in bought.items() for at in times if at >= now]
+    if left or purchases:
+        state.update((left, purchases))
+        wake = min([*(min(paid, at + PAID_WITHIN) for *_, at, paid in left), *(at for *_, at in purchases)])
         state.setTimeoutTimestamp(int(max(wake, now) * 1000) + 1)
     elif state.exists:
         state.remove()
