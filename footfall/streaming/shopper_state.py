@@ -135,8 +135,7 @@ WHERE contains(c.action, 'cart') AND c.event_time IS NOT NULL GROUP BY ALL
 # ---------------------------------------------------------------- visits
 
 VISIT_ROWS = _schema(tel=S, start=L, end=L, n_events=L, n_goods=L, spent=D)
-VISIT_STATE = _schema(start=T.ArrayType(L), end=T.ArrayType(L), n_events=T.ArrayType(L), goods=T.ArrayType(T.ArrayType(S)),
-                      spent=T.ArrayType(D))
+VISIT_STATE = _schema(visits=T.ArrayType(_schema(tel=S, start=L, end=L, n_events=L, goods=T.ArrayType(S), spent=D)))
 
 
 def shopper_visits(events: DataFrame) -> DataFrame:
@@ -146,40 +145,52 @@ def shopper_visits(events: DataFrame) -> DataFrame:
     comes out with ``n_events`` 0. A visit leaves the state when no event can reach it any more. Times are in seconds.
     """
     return (_seconds(events).withColumn("paid", F.when(F.col("action").contains(PURCHASE), F.col("price")))
-            .select("tel", "at", "goods_no", "paid", "event_time").groupBy("tel")
+            .select("tel", "at", "goods_no", "paid", "event_time", _group("tel")).groupBy("group")
             .applyInPandasWithState(_follow_visits, VISIT_ROWS, VISIT_STATE, "update", GroupStateTimeout.EventTimeTimeout))
 
 
-def _follow_visits(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = [(a, b, n, frozenset(goods), spent) for a, b, n, goods, spent in zip(*state.get)] if state.exists else []
-    pieces = list(before)
+def _follow_visits(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = defaultdict(list)
+    if state.exists:
+        for tel, a, b, n, goods, spent in state.get[0]:
+            before[tel].append((a, b, n, frozenset(goods), spent))
+    pieces = defaultdict(list, {tel: list(visits) for tel, visits in before.items()})
     if not state.hasTimedOut:
         for rows in batches:
-            # events of one second are one piece
-            for at, own in rows.groupby("at"):
-                pieces.append((int(at), int(at), len(own), frozenset(own["goods_no"].dropna()), float(own["paid"].sum())))
-    pieces.sort(key=lambda piece: piece[:2])
-    visits: list[tuple] = []
-    for start, end, n, goods, spent in pieces:
-        if visits and start - visits[-1][1] <= IDLE:
-            a, b, m, seen, sum_before = visits[-1]
-            visits[-1] = (a, max(b, end), m + n, seen | goods, sum_before + spent)
-        else:
-            visits.append((start, end, n, goods, spent))
-    known, starts = set(before), {visit[0] for visit in visits}
-    out = [(key[0], a, b, n, len(goods), spent) for a, b, n, goods, spent in visits if (a, b, n, goods, spent) not in known]
-    out += [(key[0], a, a, 0, 0, 0.0) for a, *_ in before if a not in starts]
+            for tel, at, goods, paid in _values(rows, "tel", "at", "goods_no", "paid"):
+                pieces[tel].append((at, at, 1, () if goods is None else (goods,), paid or 0.0))
     now = state.getCurrentWatermarkMs() / 1000
-    left = [visit for visit in visits if visit[1] + IDLE >= now]
+    out, left = [], []
+    for tel, own in pieces.items():
+        visits = _joined(own)
+        known, starts = set(before.get(tel, ())), {visit[0] for visit in visits}
+        out += [(tel, a, b, n, len(goods), spent) for a, b, n, goods, spent in visits if (a, b, n, goods, spent) not in known]
+        out += [(tel, a, a, 0, 0, 0.0) for a, *_ in known if a not in starts]
+        left += [(tel, a, b, n, sorted(goods), spent) for a, b, n, goods, spent in visits if b + IDLE >= now]
     if left:
-        state.update(tuple([sorted(x) if isinstance(x, frozenset) else x for x in column] for column in zip(*left)))
-        state.setTimeoutTimestamp(int(max(min(visit[1] for visit in left) + IDLE, now) * 1000) + 1)
+        state.update((left,))
+        state.setTimeoutTimestamp(int(max(min(visit[2] for visit in left) + IDLE, now) * 1000) + 1)
     elif state.exists:
         state.remove()
     if out:
         yield pd.DataFrame(out, columns=VISIT_ROWS.names)
 
 
+def _joined(pieces: list[tuple]) -> list[tuple]:
+    """One shopper's visits from events and earlier visits: ``start, end, n_events, goods, spent``."""
+    visits: list[list] = []
+    for start, end, n, goods, spent in sorted(pieces, key=lambda piece: piece[:2]):
+        if visits and start - visits[-1][1] <= IDLE:
+            last = visits[-1]
+            last[1] = max(last[1], end)
+            last[2] += n
+            last[3].update(goods)
+            last[4] += spent
+        else:
+            visits.append([start, end, n, set(goods), spent])
+    return [(a, b, n, frozenset(goods), spent) for a, b, n, goods, spent in visits]
+
+
 def stream_shop_visits(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each shopper's visits with the number of events and goods, and the money spent."""
     rows = keyed_stream(spark, source_dir, "shop_visits", shopper_visits, ["tel", "start"], VISIT_ROWS, max_files_per_trigger)

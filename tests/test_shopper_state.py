@@ -56,3 +56,11 @@ def test_a_late_event_joins_two_visits(spark, tmp_path):
     first = live.stream_shop_visits(spark, str(tmp_path), 1).collect()
     assert [(r.n_events, r.n_goods, r.spent) for r in first] == [(4, 2, 5.0)]
     assert (first[0].visit_end - first[0].visit_start).seconds == 3601
+
+
+@pytest.mark.parametrize("job,folder", [(live.shop_cart_stream_job, "shop_carts"), (live.stream_shop_visits, "shop_visits")])
+def test_many_shoppers_share_a_state(spark, tmp_path, job, folder):
+    _messages(tmp_path, [[(k % 60, str(k), "7", "cart") for k in range(1500)]])
+    assert job(spark, str(tmp_path)).count() == 1500
+    states = spark.read.format("statestore").load(f"{job_dir(spark, folder, str(tmp_path))}/checkpoint")
+    assert 0 < states.count() <= live.GROUPS
