@@ -15,6 +15,7 @@ finds page sets viewed together and the rules recommend pages to baskets.
 from __future__ import annotations
 
 import itertools
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -207,9 +208,9 @@ def visit_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- matrix factorisation
 
-def _als(rank: int, iterations: int, reg: float, implicit: bool = False) -> ALS:
+def _als(rank: int, iterations: int, reg: float, implicit: bool = False, page_blocks: int = 10) -> ALS:
     return ALS(rank=rank, maxIter=iterations, regParam=reg, implicitPrefs=implicit, userCol="uid", itemCol="pid",
-               ratingCol="rating", coldStartStrategy="drop", seed=SPLIT_SEED)
+               ratingCol="rating", coldStartStrategy="drop", seed=SPLIT_SEED, numItemBlocks=page_blocks)
 
 
 def rating_model(ratings: DataFrame) -> ALSModel:
@@ -278,6 +279,16 @@ def als_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 GRID = {"rank": (8, 10), "iterations": (5, 10), "reg": (0.01, 0.03), "implicit": (True, False)}
+RATINGS_PER_BLOCK = 10_000_000
+
+
+def grid_page_blocks(n_ratings: int) -> int:
+    """Page blocks of each fit in the grid: two, and more once they would hold over ten million ratings each.
+
+    Every iteration sends a user's factors to each block with a page they rated, so fewer blocks shuffle less. The
+    first factors are drawn by blocks of users, not of pages: the test errors stay the same up to rounding.
+    """
+    return max(2, math.ceil(n_ratings / RATINGS_PER_BLOCK))
 
 
 def als_grid_search(spark: SparkSession, source_dir: str, parallelism: int = 4) -> DataFrame:
@@ -290,10 +301,11 @@ def als_grid_search(spark: SparkSession, source_dir: str, parallelism: int = 4)
     train, test = split_ratings(visit_ratings(spark, source_dir))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    page_blocks = grid_page_blocks(train.count())
 
     def evaluate(params):
         rank, iterations, reg, implicit = params
-        model = _als(rank, iterations, reg, implicit).fit(train)
+        model = _als(rank, iterations, reg, implicit, page_blocks).fit(train)
         return (rank, iterations, reg, implicit, rmse(model, test).first()["rmse"])
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

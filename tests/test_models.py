@@ -44,6 +44,30 @@ def test_grid_search_covers_grid_with_one_best(spark, medium_dir):
     assert len(best) == 1 and best[0].rmse == min(r.rmse for r in rows)
 
 
+def test_grid_search_uses_two_page_blocks_and_keeps_the_errors(spark, medium_dir, monkeypatch):
+    ratings = (spark.range(1200).filter("(id + id DIV 60) % 3 = 0")
+               .selectExpr("CAST(id % 60 AS INT) AS uid", "CAST(id DIV 60 AS INT) AS pid",
+                           "CAST(1 + id * 7 % 10 AS DOUBLE) AS rating"))
+    monkeypatch.setattr(recommend, "visit_ratings", lambda *_: ratings)
+    error, blocks = recommend.rmse, []
+
+    def noting_blocks(model, test):
+        blocks.append(model.itemFactors.rdd.getNumPartitions())
+        return error(model, test)
+
+    monkeypatch.setattr(recommend, "rmse", noting_blocks)
+    rows = recommend.als_grid_search(spark, medium_dir).collect()
+    assert blocks == [2] * 16
+    train, test = recommend.split_ratings(ratings)
+    for row in (rows[0], rows[1], rows[-1]):
+        ten_blocks = recommend._als(row["rank"], row.iterations, row.reg, row.implicit).fit(train)
+        assert row.rmse == pytest.approx(error(ten_blocks, test).first()["rmse"], rel=1e-4)
+
+
+def test_page_blocks_grow_with_the_ratings():
+    assert [recommend.grid_page_blocks(n) for n in (0, 20_000_000, 20_000_001, 200_000_000)] == [2, 2, 3, 20]
+
+
 def test_shop_model_split_reload_and_check(spark, medium_dir):
     scored = shop.shop_als_train_job(spark, medium_dir).collect()
     assert scored and all(math.isfinite(r.prediction) for r in scored)
