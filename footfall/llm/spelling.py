@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,25 +33,34 @@ def fold(text: str) -> str:
     return text.encode().lower().decode()
 
 
-def word_counts(docs: DataFrame, column: str = "text", shortest: int = 7, least: int = 2) -> DataFrame:
+def word_counts(docs: DataFrame, column: str = "text", shortest: int = 7, least: int = 2, key: str | None = None,
+                change: Callable[[Any, list[str]], Iterable[str]] | None = None) -> DataFrame:
     """``word, n``: the longest runs of letters in all texts with how often they occur.
 
     Words of fewer than ``shortest`` code points or fewer than ``least`` occurrences are left out. Null and empty
     texts have no words; repeated rows count again.
+
+    ``change`` gets the column ``key`` of a row (None without one) and all words of its text, and returns those to count
+    instead, such as words with planted misspellings. It runs where the words are counted, so no changed text is
+    written out for a second Python worker to read.
     """
-    runs = re.compile(f"[{LETTERS}]{{{shortest},}}")
+    runs = re.compile(f"[{LETTERS}]{{{shortest if change is None else 1},}}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                found.update(runs.findall(fold(text.as_py() or "")))
+            for text, owner in zip(*batch.columns, strict=True):
+                words = runs.findall(fold(text.as_py() or ""))
+                if change is not None:
+                    words = [word for word in change(owner.as_py(), words) if len(word) >= shortest]
+                found.update(words)
                 if len(found) > COUNTED_WORDS:
                     yield _counts(found)
                     found.clear()
         yield _counts(found)
 
-    return (docs.select(F.col(f"`{column}`").alias("text")).mapInArrow(count, "word string, n long")
+    owner = F.lit(None) if key is None else F.col(f"`{key}`")
+    return (docs.select(F.col(f"`{column}`").alias("text"), owner.alias("owner")).mapInArrow(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
 
 
@@ -149,18 +159,19 @@ def last_of_chain(links: DataFrame) -> DataFrame:
     return state.select("word", "root")
 
 
-def spelling_forms(docs: DataFrame, column: str = "text", shortest: int = 7, least: int = 2, times: int = 10) -> DataFrame:
+def spelling_forms(docs: DataFrame, column: str = "text", shortest: int = 7, least: int = 2, times: int = 10,
+                   key: str | None = None, change: Callable[[Any, list[str]], Iterable[str]] | None = None) -> DataFrame:
     """The words of all texts with the frequent word that each is a variant of.
 
     Returns ``word``, its count ``n``, ``n_near`` (words one edit away), ``form`` (the most frequent of these, ties
     to the smallest, if it occurs at least ``times`` times as often as the word), ``form_n`` and ``root`` (the end
-    of the chain of forms, the word itself if it has none). Words are counted as ``word_counts`` says. ``times``
-    must be above 1.
+    of the chain of forms, the word itself if it has none). Words are counted, and changed before, as ``word_counts``
+    says. ``times`` must be above 1.
     """
     if times <= 1:
         raise ValueError("a form must be more frequent than its variants")
     ensure_checkpoint_dir(docs.sparkSession)
-    words = word_counts(docs, column, shortest, least).checkpoint()
+    words = word_counts(docs, column, shortest, least, key, change).checkpoint()
     best = F.min(F.struct((-F.col("near_n")).alias("n"), "near"))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     frequent = -F.col("best.n") >= times * F.col("n")

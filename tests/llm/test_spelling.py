@@ -57,6 +57,22 @@ def test_one_row_a_pair_and_direction(spark):
         ("aaaab", "aaaa", 5), ("aaaab", "aaaaa", 3), ("b", "", 1)]
 
 
+def test_changed_words_are_counted_in_one_python_pass(spark):
+    def change(key, words):
+        return [word[:-1] if (key + len(word)) % 3 == 0 else word for word in words]
+
+    # Made-up texts; a word can fall below the shortest length, or vanish, by its change.
+    texts = ["ABCD abcd abcde b", "abcd abcde, abc É", "abce abcd abcd", None, "abcdé abcdé abc abce a"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    changed = [" ".join(change(k, re.findall("[A-Za-zÀ-ÿ]+", text or ""))) for k, text in enumerate(texts)]
+    made = [tuple(r) for r in spelling_forms(df, shortest=3, times=2, key="id", change=change).collect()]
+    assert len(made) == len(set(made))
+    assert set(made) == brute_force(changed, 3, 2, 2) != brute_force(texts, 3, 2, 2)
+    # Each further pass would hold a batch of whole texts in the memory of one more worker a task.
+    plan = word_counts(df, key="id", change=change)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_no_texts_and_long_texts(spark):
     empty = spark.createDataFrame([], "text string")
     assert spelling_forms(empty).columns == ["word", "form", "root", "n", "n_near", "form_n"]
