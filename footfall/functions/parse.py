stream_sliding_ratings: split each message fewer times when filtering

Symptom: The first stage took the largest share of the CPU time: 12 of 33 task seconds for 502,534 messages.
Evidence: The plan's filter split the line seven times a message, because the checked whole number and key time each named their text twice and a filter evaluates every mention.
Fix: Both helpers name their text once, with one pattern match and a cast that gives NULL, so the filter splits the line four times. Results are the same for all shop jobs.
Effect: at 1 GB of input CPU 500 -> 485 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14364 -> 9357 s, shuffle 5.54 -> 4.50 GB, spill 1.26 -> 1.32 GB, read 3.23 -> 2.59 GB, longest task 643 -> 217 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 526 -> 458 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -18,9 +18,11 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_int(c: str | Column) -> Column:
-    """Int when the text is an optional sign and digits within int range, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(INTEGER_TEXT), c.try_cast("int"))
+    """Int when the text is an optional sign and digits within int range, else NULL.
+
+    ``c`` is named once: it is often a field of a line, and a filter on the result splits the line each time.
+    """
+    return F.regexp_extract(_col(c), INTEGER_TEXT, 0).try_cast("int")
 
 
 def parse_long(c: str | Column) -> Column:
@@ -38,9 +40,8 @@ def parse_double(c: str | Column) -> Column:
 def epoch_key_time(row_key: str | Column, prefix_digits: int = 2, epoch_digits: int = 10) -> Column:
     """Event time from a row key made of ``prefix_digits`` digits and the epoch seconds of the event.
 
-    NULL unless the key is exactly ``prefix_digits + epoch_digits`` ASCII digits.
+    NULL unless the key is exactly ``prefix_digits + epoch_digits`` ASCII digits. The key is named once, as in
+    ``parse_int``.
     """
-    k = _col(row_key)
-    width = prefix_digits + epoch_digits
-    seconds = F.substring(k, prefix_digits + 1, epoch_digits).cast("long")
-    return F.when(k.rlike(rf"^[0-9]{{{width}}}\z"), F.timestamp_seconds(seconds))
+    seconds = F.regexp_extract(_col(row_key), rf"^[0-9]{{{prefix_digits}}}([0-9]{{{epoch_digits}}})\z", 1)
+    return F.timestamp_seconds(seconds.try_cast("long"))

@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from footfall.functions.parse import epoch_key_time, parse_double, parse_int, parse_long
 from footfall.plans.shop import interaction_ratings, parse_messages, quarantined
+from footfall.streaming.shop_stream import sliding_ratings, timed_events
 
 GOOD = "421565168403,Aeokz,46,woman,310142,488.41,415066,buy,1007774,a@mail.example,2019-08-07"
 
@@ -61,7 +65,27 @@ def test_ratings_skip_non_integer_ids_and_count_redeliveries(spark):
 
 
 def test_numbers_before_a_line_break_are_no_numbers(spark):
-    from footfall.functions.parse import epoch_key_time, parse_double, parse_int, parse_long
     df = spark.createDataFrame([("46\n",), ("46\r",), ("421565168403\n",)], "t string")
     row = df.select(parse_int("t"), parse_long("t"), parse_double("t"), epoch_key_time("t")).collect()
     assert all(v is None for r in row for v in r)
+
+
+def test_whole_numbers_at_the_edges(spark):
+    texts = [None, "", "+7", "-7", "007", "2147483647", "2147483648", "-2147483648", "-2147483649", " 7", "7 ", "7.0", "٧"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.n for r in rows.select("i", parse_int("t").alias("n")).orderBy("i").collect()]
+    assert got == [None, None, 7, -7, 7, 2147483647, None, -2147483648, None, None, None, None, None]
+
+
+def test_key_times_at_the_edges(spark):
+    texts = [None, "", "420000000000", "429999999999", "42156516840", "4215651684033", "-21565168403", "42156516840٣"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.n for r in rows.select("i", F.unix_seconds(epoch_key_time("t")).alias("n")).orderBy("i").collect()]
+    assert got == [None, None, 0, 9999999999, None, None, None, None]
+
+
+def test_filters_split_a_line_once_a_field(spark):
+    """Once to count the fields, and once each for the time, the shopper and the goods number."""
+    plan = sliding_ratings(timed_events(_messages(spark, [GOOD])))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert 0 < sum(line.count("split(") for line in filters) <= 4
