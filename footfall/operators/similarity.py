weblog_item_cf_job: count page pairs by id, spread over all tasks

Symptom: Building the similarity table spilled to disk; over 3.67 million views 4 tasks made all pairs, the longest in 64 s.
Evidence: The event log showed tasks merged by the small size of the visitor-page rows, though the pairs are many times that; each task held pairs of whole URLs in both directions, up to 992 MB.
Fix: Pairs are counted as integer ids, once for both directions, and over all shuffle partitions; URLs are joined back at the end. Results are the same.
Effect: at 1 GB of input CPU 541 -> 470 s, shuffle 2.65 -> 1.65 GB, spill 0.08 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 950 -> 403 MB; at 6 GB of input CPU 2202 -> 1553 s, shuffle 11.43 -> 10.07 GB, spill 9.89 -> 6.90 GB, read 7.61 -> 7.61 GB, longest task 63 -> 29 s, peak JVM execution memory of a task 1451 -> 1074 MB; with hot keys, at 1 GB of input CPU 531 -> 448 s, shuffle 2.65 -> 1.66 GB, spill 0.08 -> 0.00 GB, read 1.20 -> 1.21 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 959 -> 403 MB.

@@ -8,6 +8,9 @@ into chunks on both join sides: a user with ``d`` items gets
 ``b = ceil(d / chunk)`` salt values per side, and every (left chunk, right
 chunk) combination becomes its own join key. Each pair still meets exactly
 once, and no task handles more than about ``chunk * chunk`` pairs of one user.
+
+There are far more pairs than incidence rows, so they are counted as pairs of
+integer ids, one row for both directions, and named only at the end.
 """
 
 from __future__ import annotations
@@ -15,14 +18,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.dense_ids import dense_ids
+from footfall.operators.skew import salted_join
+
 DEFAULT_CHUNK = 2000
 
 
 def co_occurrence(incidence: DataFrame, user: str, item: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """``item, other, common`` for every ordered pair of different items sharing at least one user.
 
-    ``incidence`` must hold distinct ``(user, item)`` rows.
+    ``incidence`` must hold distinct ``(user, item)`` rows. Their pairs are
+    always spread over all shuffle partitions: merged by the size of the rows,
+    a few tasks would hold the pairs of all users.
     """
+    partitions = int(incidence.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     degree = incidence.groupBy(user).agg(F.count(F.lit(1)).alias("_deg"))
     salted = (incidence.join(degree, user)
               .withColumn("_b", F.greatest(F.lit(1), F.ceil(F.col("_deg") / chunk)).cast("int")))
@@ -30,18 +39,24 @@ def co_occurrence(incidence: DataFrame, user: str, item: str, chunk: int = DEFAU
     every = F.explode(F.sequence(F.lit(0), F.col("_b") - 1))
     left = salted.select(user, F.col(item).alias("item"), salt.alias("_s1"), every.alias("_s2"))
     right = salted.select(user, F.col(item).alias("other"), salt.alias("_s2"), every.alias("_s1"))
-    pairs = left.join(right, [user, "_s1", "_s2"]).filter(F.col("item") != F.col("other"))
+    keys = [user, "_s1", "_s2"]
+    pairs = left.repartition(partitions, *keys).join(right.repartition(partitions, *keys), keys).filter(F.col("item") != F.col("other"))
     return pairs.groupBy("item", "other").agg(F.count(F.lit(1)).alias("common"))
 
 
 def cosine_similarity(incidence: DataFrame, user: str, item: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """``item, other, similarity, common, users_item, users_other`` for item pairs with a shared user."""
-    degree = incidence.groupBy(F.col(item).alias("_i")).agg(F.count(F.lit(1)).alias("_n"))
-    pairs = co_occurrence(incidence, user, item, chunk)
-    joined = (pairs
-              .join(degree.select(F.col("_i").alias("item"), F.col("_n").alias("users_item")), "item")
-              .join(degree.select(F.col("_i").alias("other"), F.col("_n").alias("users_other")), "other"))
-    return joined.select(
+    incidence = incidence.select(F.col(user).alias("user"), F.col(item).alias("item"))
+    items = (incidence.groupBy("item").agg(F.count(F.lit(1)).alias("users"))
+             .join(dense_ids(incidence, "item", "id"), "item").checkpoint())
+    encoded = salted_join(incidence, items.select("item", "id"), ["item"], "inner").select("user", "id")
+    once = co_occurrence(encoded, "user", "id", chunk).filter(F.col("item") < F.col("other"))
+    named = (once.join(items.select(F.col("id").alias("item"), F.col("item").alias("a"), F.col("users").alias("n_a")), "item")
+             .join(items.select(F.col("id").alias("other"), F.col("item").alias("b"), F.col("users").alias("n_b")), "other"))
+    both = named.select(F.inline(F.array(*(
+        F.struct(F.col(x).alias("item"), F.col(y).alias("other"), "common", F.col(f"n_{x}").alias("users_item"),
+                 F.col(f"n_{y}").alias("users_other")) for x, y in ("ab", "ba")))))
+    return both.select(
         "item", "other",
         (F.col("common") / F.sqrt(F.col("users_item").cast("double") * F.col("users_other"))).alias("similarity"),
         "common", "users_item", "users_other")

@@ -80,6 +80,30 @@ def test_cosine_is_symmetric_bounded_and_matches_numpy(spark):
     assert nearest == {"a": "b", "b": "a", "c": "a"}
 
 
+def test_similarity_of_odd_rows(spark):
+    """Rows without a user count for their item but link nothing; repeated rows count each time."""
+    rows = [("u", None), ("u", "a"), ("u", "b"), (None, "a"), (None, "b"), ("v", "a"), ("v", "a"), ("v", "b"), ("w", "c")]
+    df = spark.createDataFrame(rows, "user string, item string")
+    got = {tuple(r) for r in cosine_similarity(df, "user", "item").collect()}
+    assert got == {("a", "b", 3 / math.sqrt(12), 3, 4, 3), ("b", "a", 3 / math.sqrt(12), 3, 3, 4)}
+    assert cosine_similarity(df.limit(0), "user", "item").collect() == []
+
+
+def test_pairs_are_counted_by_id_in_all_partitions(spark, monkeypatch):
+    counted = []
+
+    def kept(*how):
+        counted.append(co_occurrence(*how))
+        return counted[-1]
+
+    monkeypatch.setattr("footfall.operators.similarity.co_occurrence", kept)
+    df = spark.createDataFrame([("u", "a"), ("u", "b"), ("v", "a")], "user string, item string")
+    assert cosine_similarity(df, "user", "item").count() == 2
+    assert dict(counted[0].dtypes) == {"item": "int", "other": "int", "common": "bigint"}
+    plan = counted[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_salted_join_equals_plain_join(spark):
     from footfall.operators.skew import key_rows, salt_plan, salted_join
     # One key holds most rows; NULL keys and a key missing on the right are included.
