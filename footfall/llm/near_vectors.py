op5_embedding_near_dedup: pass over the products of two tiles once

Symptom: Python workers took 695 CPU seconds a GB at 51,282 vectors, three quarters of the task time.
Evidence: For one pair of tiles, most of the time went not into the 8-bit product but into a matrix of error bounds in double precision and several comparisons over all of its cells, though few pairs are near.
Fix: The product is compared once with a limit for each row, and only pairs that pass get their own bound and, if still open, the double-precision test. Strips without links skip the grouping. Results are the same.
Effect: at 0.6 GB of input CPU 210 -> 175 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5677 -> 1788 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 90 -> 90 MB; with hot keys, at 0.6 GB of input CPU 192 -> 186 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 71 -> 68 MB.

@@ -34,23 +34,30 @@ class Tile:
         self.error = np.sqrt(((self.unit - self.rounded * self.step[:, None]) ** 2).sum(axis=1))
 
 
-def close_pairs(a: Tile, b: Tile, rows: slice, threshold: float) -> np.ndarray:
-    """Which vectors of ``a[rows]`` and ``b`` have a cosine of at least ``threshold``.
+def close_pairs(a: Tile, b: Tile, rows: slice, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a[rows]`` and ``b`` of the vectors with a cosine of at least ``threshold``.
 
     With x = x' + e and y = y' + f, where x' and y' are the rounded vectors, xy differs from x'y' by at most
-    |x'||f| + |e||y|. Only pairs within that distance of the threshold are computed in double precision.
+    |x'||f| + |e||y|. The whole product is compared only once, with a limit for each row that holds for the largest
+    |f|. What passes it is tested with its own bound, and in double precision if that leaves it open.
     The products of 8-bit numbers are exact in 32-bit floats up to 1,040 dimensions; beyond that in 64-bit ones.
     """
     kind = np.float32 if a.full.shape[1] <= 1040 else np.float64
-    near = (a.rounded[rows].astype(kind) @ b.rounded.astype(kind).T) * a.step[rows, None].astype(kind)
+    unit, step, error = a.unit[rows], a.step[rows], a.error[rows]
+    near = a.rounded[rows].astype(kind) @ b.rounded.astype(kind).T
     near *= b.step.astype(kind)
-    bound = (1 + a.error[rows, None]) * b.error + a.error[rows, None] + 1e-5
-    linked = near >= threshold + bound
-    left, right = np.nonzero(~linked & (near >= threshold - bound))
+    limit = (threshold - (1 + error) * b.error.max() - error - 1e-5) / step
+    left, right = np.nonzero(near >= limit[:, None].astype(kind))
+    linked = np.empty(len(left), bool)
     for k in range(0, len(left), 65_536):
         x, y = left[k : k + 65_536], right[k : k + 65_536]
-        linked[x, y] = np.einsum("ij,ij->i", a.unit[rows][x], b.unit[y]) >= threshold
-    return linked
+        above = near[x, y] * step[x] - threshold
+        bound = (1 + error[x]) * b.error[y] + error[x] + 1e-5
+        sure = above >= bound
+        some = np.flatnonzero(~sure & (above >= -bound))
+        sure[some] = np.einsum("ij,ij->i", unit[x[some]], b.unit[y[some]]) >= threshold
+        linked[k : k + 65_536] = sure
+    return left[linked], right[linked]
 
 
 def cosine_components(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -98,10 +105,11 @@ def cosine_components(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         shift = 0 if a is b else len(a.ids)
         counts, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for start in range(0, len(a.ids), STRIP):
-            linked = close_pairs(a, b, slice(start, start + STRIP), threshold)
-            left, right = np.nonzero(linked)
+            left, right = close_pairs(a, b, slice(start, start + STRIP), threshold)
             left += start
             some = (a.ids[left] != b.ids[right]) & ((left < right) | (a is not b))
+            if not some.any():
+                continue
             left, right = left[some], right[some] + shift
             counts += np.bincount(left, minlength=len(ids)) + np.bincount(right, minlength=len(ids))
             root = local_roots(len(ids), np.concatenate((left, np.arange(len(ids)))), np.concatenate((right, root)))

@@ -1,13 +1,14 @@
 """Tiled cosine links against a comparison of all pairs in double precision."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from footfall.llm.near_vectors import cosine_components
+from footfall.llm.near_vectors import Tile, close_pairs, cosine_components
 
 
 def brute_force(rows, threshold):
@@ -51,6 +52,31 @@ def test_links_equal_all_pairs(spark, small_dir, monkeypatch, tile):
     assert len({c for _, c, _ in want.values()}) < len(want)
 
 
+def tile(vectors):
+    return Tile(np.arange(len(vectors)).tobytes(), vectors.astype(np.float64).tobytes())
+
+
+@pytest.mark.parametrize("threshold", [-0.5, 0.0, 0.3, 0.9])
+def test_close_pairs_equal_double_precision(threshold):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(700, 24)) * rng.uniform(1e-6, 1e6, (700, 1))
+    vectors[::3] = vectors[0] + vectors[0] * rng.normal(0, 0.3, vectors[::3].shape)  # a large group of near copies
+    a, b = tile(vectors[:350]), tile(vectors[350:])
+    left, right = close_pairs(a, b, slice(100, 350), threshold)
+    want = np.nonzero(np.einsum("ik,jk->ij", a.unit[100:], b.unit) >= threshold)
+    assert len(left) and (left == want[0]).all() and (right == want[1]).all()
+
+
+def test_comparing_far_vectors_holds_little_more_than_their_products():
+    rng = np.random.default_rng(9)
+    a, b = tile(rng.normal(size=(512, 64))), tile(rng.normal(size=(4096, 64)))
+    tracemalloc.start()
+    close_pairs(a, b, slice(0, 512), 0.9)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 512 * 4096 * 4 <= most < 2 * 512 * 4096 * 4
+
+
 def test_pairs_of_tiles_are_not_shuffled(spark, monkeypatch):
     rng = np.random.default_rng(5)
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(np.float32(rng.normal(size=(200, 64))))]
